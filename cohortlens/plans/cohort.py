@@ -199,3 +199,26 @@ def box_stats_by_group(spark, data_dir, cohort: str = DEFAULT_COHORT,
     j = _cohort_cells(spark, data_dir, cohort, [feature]).where(
         F.col("value").isNotNull() & F.col(group).isNotNull())
     return plotdata.box_stats(j, group, "value", whis)
+
+
+def merge_runs(raw: DataFrame, table, batch_col: str | None = "load_day"):
+    """Upsert measurement rows into a keyed cell table, one batch per UTC day.
+
+    A row replaces the stored cell only when its load is later (ties to the
+    greater run_id); merging a batch twice changes nothing.
+    """
+    from cohortlens.functions.numeric import nan_to_null
+    rows = raw.select("sample_id", "feature", nan_to_null("value").alias("value"), "run_id",
+                      "loaded_at")
+    if batch_col:
+        rows = rows.withColumn(batch_col, F.to_date(F.col("loaded_at")))
+    table.merge(rows, order=["loaded_at", "run_id"], batch_col=batch_col)
+    return table.current()
+
+
+def expression_run_merge(spark, data_dir, path: str | None = None):
+    from cohortlens.sources.upsert import KeyedTable
+    key = ["sample_id", "feature"]
+    table = KeyedTable.in_shared_dir(spark, "expression_merged", key) if path is None \
+        else KeyedTable(spark, path, key)
+    return merge_runs(_raw(spark, data_dir), table)
