@@ -74,3 +74,20 @@ def keystroke_validate(spark, data_dir):
                       .select("session_id", "seq", "received_at", "reason"),
                       "keystrokes_quarantine")
     return bad
+
+
+def keystroke_stream_ingest(spark, data_dir, out: str | None = None,
+                            checkpoint: str | None = None):
+    """Stream the raw events, drop redelivered copies and append each event once
+    to the clean event table; a restart resumes from the checkpoint."""
+    import uuid
+
+    from cohortlens.session import shared_dir
+    from cohortlens.streaming import keystrokes as K
+    run = uuid.uuid4().hex
+    base = shared_dir(spark)
+    out = out or f"{base}/tables/keystrokes_clean/{run}"
+    checkpoint = checkpoint or f"{base}/checkpoints/keystrokes_clean/{run}"
+    stream = K.read_event_stream(spark, f"{data_dir.rstrip('/')}/keystrokes.parquet*",
+                                 base_path=data_dir)
+    return K.run_to_table(K.dedupe_stream(stream), out, checkpoint)
