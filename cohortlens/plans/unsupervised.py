@@ -71,3 +71,28 @@ def kmeans_default_fit(spark, data_dir, k: int = 8, seed: int = 0):
 
 def pair_bins(spark, data_dir, bins: int = 20):
     return plotdata.pair_bins(_blooms(spark, data_dir), BLOOM_FEATURES, "species", bins)
+
+
+def dbscan(spark, data_dir, eps: float = 0.6, min_samples: int = 5):
+    from cohortlens.operators.dbscan import dbscan as run
+    return run(_blooms(spark, data_dir), BLOOM_FEATURES, eps, min_samples)
+
+
+def ward_linkage(spark, data_dir):
+    from cohortlens.operators.ward import ward_linkage as run
+    return run(_blooms(spark, data_dir), BLOOM_FEATURES)
+
+
+def linkage_sizes(spark, data_dir):
+    """Leaf counts recomputed from the bare structure of the Ward tree."""
+    from cohortlens.operators.dendrogram import leaf_counts
+    from cohortlens.session import checkpoint
+    merges = checkpoint(ward_linkage(spark, data_dir).select("step", "left", "right"), "ward")
+    return leaf_counts(merges, merges.count() + 1)
+
+
+def dendrogram_layout(spark, data_dir):
+    from cohortlens.operators.dendrogram import dendrogram_layout as layout
+    from cohortlens.session import checkpoint
+    merges = checkpoint(ward_linkage(spark, data_dir), "ward")
+    return layout(merges, merges.count() + 1)

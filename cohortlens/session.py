@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.sql import DataFrame
+
 from pyspark.sql import SparkSession
 
 
@@ -59,3 +61,17 @@ def shared_dir(spark: SparkSession) -> str:
 def table_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one version of an output table."""
     return f"{shared_dir(spark)}/tables/{name}/v-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame, name: str = "step") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used between the rounds of iterative jobs: the next round starts from a
+    plain file scan, so neither lineage nor the logical plan grows with the
+    round count, and the data survives the loss of an executor (unlike cached
+    or locally checkpointed data).
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
