@@ -165,9 +165,19 @@ def ward_linkage(df: DataFrame, cols: list[str], key: str = "id",
     zmerges, live, z = zero_merges(leaves, n)
     zmerges = checkpoint(zmerges)
     live = checkpoint(live.select("cid", "low", "size", "v"))
-    dims = grid_dims(live.select("v"), len(cols))
+    out = ward_rounds(live, n, z, len(cols), local_finish)
+    return zmerges.select(*MERGE_COLUMNS).unionByName(out)
+
+
+def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256) -> DataFrame:
+    """Ward merges of weighted clusters ``(cid, low, size, v)``, numbered from step ``z``.
+
+    ``n`` is the number of leaves; new clusters get ids ``n + step``.
+    """
+    spark = live.sparkSession
+    dims = grid_dims(live.select("v"), d)
     tmp_base = 4 * n
-    nlive = n - z
+    nlive = live.count()
     rnd = 0
     rounds = []
     # Centroids are convex combinations of points, so the first extent bounds all rounds.
@@ -232,4 +242,28 @@ def ward_linkage(df: DataFrame, cols: list[str], key: str = "id",
         .select((F.lit(z) + F.col("rank")).alias("step"),
                 F.coalesce("lf", "left").alias("left"), F.coalesce("rf", "right").alias("right"),
                 F.col("h").alias("distance"), F.col("size").cast("long").alias("size"))
-    return zmerges.select(*MERGE_COLUMNS).unionByName(out)
+    return out
+
+
+def ward_microclusters(df: DataFrame, cols: list[str], k: int = 64, seed: int = 0,
+                       local_finish: int = 256) -> tuple[DataFrame, DataFrame]:
+    """Approximate Ward for large inputs: Ward over weighted k-means micro-clusters.
+
+    Returns ``(merges, members)``: merges over micro-clusters numbered 0..m-1
+    (sizes count points), and ``(id, micro)`` for every row. Exact when every
+    micro-cluster holds identical points.
+    """
+    from cohortlens.operators.kmeans import mllib_kmeans
+    _, assigned = mllib_kmeans(df, cols, k=k, seed=seed)
+    members = checkpoint(assigned.select(F.col("id"), F.col("cluster").alias("raw")), "ward")
+    centres = df.join(members, "id").groupBy("raw").agg(
+        F.count("*").alias("size"), F.min("id").alias("first"),
+        *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)])
+    centres = checkpoint(dense_index(centres, ["first"], "micro"), "ward")
+    m = centres.count()
+    live = centres.select(F.col("micro").alias("cid"), F.col("micro").alias("low"), "size",
+                          F.array(*[F.col(f"m{j}") for j in range(len(cols))]).alias("v"))
+    merges = ward_rounds(checkpoint(live, "ward"), m, 0, len(cols), local_finish) if m > 1 else \
+        df.sparkSession.createDataFrame([], "step bigint, left bigint, right bigint, "
+                                            "distance double, size bigint")
+    return merges, members.join(centres.select("raw", "micro"), "raw").select("id", "micro")

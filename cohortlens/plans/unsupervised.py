@@ -96,3 +96,73 @@ def dendrogram_layout(spark, data_dir):
     from cohortlens.session import checkpoint
     merges = checkpoint(ward_linkage(spark, data_dir), "ward")
     return layout(merges, merges.count() + 1)
+
+
+def _scaled_points(spark, data_dir):
+    return reduction.standardize(_blooms(spark, data_dir), BLOOM_FEATURES, out="v")
+
+
+def umap_graph(spark, data_dir, k: int = 15):
+    from cohortlens.operators.umap import fuzzy_graph
+    return fuzzy_graph(_scaled_points(spark, data_dir), k)
+
+
+def _pca_init(points):
+    """Two leading principal components of the points, each scaled to [0, 10]."""
+    from cohortlens.operators.reduction import pca_fit, pca_scores
+    d = len(points.select("v").first()["v"])
+    cols = [f"c{j}" for j in range(d)]
+    flat = points.select("id", *[F.col("v")[j].alias(c) for j, c in enumerate(cols)])
+    model = pca_fit(flat, cols, 2)
+    s = pca_scores(model, cols)
+    sc = flat.select("id", s[0].alias("p"), s[1].alias("q"))
+    r = sc.agg(F.min("p").alias("lp"), F.max("p").alias("hp"), F.min("q").alias("lq"),
+               F.max("q").alias("hq"))
+    lp, hp, lq, hq = (r.select(c).scalar() for c in ("lp", "hp", "lq", "hq"))
+    scale = lambda v, lo, hi: F.when(hi > lo, F.lit(10.0) * (v - lo) / (hi - lo)).otherwise(0.0)
+    return sc.select("id", scale(F.col("p"), lp, hp).alias("x"), scale(F.col("q"), lq, hq).alias("y"))
+
+
+def umap_embed(spark, data_dir, k: int = 15, epochs: int = 20):
+    from cohortlens.operators.umap import embed, fuzzy_graph
+    from cohortlens.session import checkpoint
+    pts = checkpoint(_scaled_points(spark, data_dir), "umap")
+    graph = checkpoint(fuzzy_graph(pts, k), "umap")
+    return embed(graph, _pca_init(pts), epochs)
+
+
+def ward_approx_microclusters(spark, data_dir, k: int = 64):
+    """Ward over k-means micro-clusters: merges among micro-clusters, sizes in rows."""
+    from cohortlens.operators.ward import ward_microclusters
+    merges, _ = ward_microclusters(_blooms(spark, data_dir), BLOOM_FEATURES, k)
+    return merges
+
+
+def clustering_workflow(spark, data_dir, ward_k: int = 3, umap_epochs: int = 20):
+    """The whole unsupervised flow, one row per flower: principal-component scores,
+    k-means (eight clusters) label, Ward cluster at ``ward_k`` clusters, DBSCAN
+    label and core flag, and the 2-D layout."""
+    from cohortlens.operators.dbscan import dbscan as run_dbscan
+    from cohortlens.operators.dendrogram import cut_tree
+    from cohortlens.operators.numbering import dense_index
+    from cohortlens.operators.umap import embed, fuzzy_graph
+    from cohortlens.operators.ward import ward_linkage as run_ward
+    from cohortlens.session import checkpoint
+    b = checkpoint(_blooms(spark, data_dir), "flow")
+    model = reduction.pca_fit(b, BLOOM_FEATURES, 2)
+    s = reduction.pca_scores(model)
+    out = b.select("id", "species", s[0].alias("pc1"), s[1].alias("pc2"))
+    _, km = kmeans.mllib_kmeans(b, BLOOM_FEATURES, k=8, seed=0)
+    out = out.join(km.select("id", F.col("cluster").alias("kmeans")), "id")
+    merges = checkpoint(run_ward(b, BLOOM_FEATURES), "flow")
+    n = merges.count() + 1
+    leaves = dense_index(b.select("id"), ["id"], "leaf")
+    wc = cut_tree(merges, n, ward_k).join(leaves, "leaf").select("id", F.col("cluster").alias("ward"))
+    out = out.join(wc, "id")
+    db = run_dbscan(b, BLOOM_FEATURES).select("id", F.col("cluster").alias("dbscan"),
+                                              F.col("is_core").alias("dbscan_core"))
+    out = out.join(db, "id")
+    pts = checkpoint(reduction.standardize(b, BLOOM_FEATURES, out="v"), "flow")
+    layout = embed(checkpoint(fuzzy_graph(pts), "flow"), _pca_init(pts), umap_epochs)
+    return out.join(layout.select("id", F.col("x").alias("umap_x"), F.col("y").alias("umap_y")),
+                    "id")
