@@ -11,6 +11,8 @@ formats such as Delta or Iceberg provide; it needs only Parquet.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -24,7 +26,8 @@ class KeyedTable:
 
     @classmethod
     def in_shared_dir(cls, spark: SparkSession, name: str, key: list[str]) -> "KeyedTable":
-        return cls(spark, f"{shared_dir(spark)}/tables/{name}", key)
+        """A new, empty table under the shared folder."""
+        return cls(spark, f"{shared_dir(spark)}/tables/{name}/{uuid.uuid4().hex}", key)
 
     def _stored(self) -> DataFrame | None:
         try:
