@@ -15,10 +15,13 @@ aggregation over their contents.
 
 from __future__ import annotations
 
+import sys
+
 import csv
 import io
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,11 @@ from cohortlens.functions.numeric import CSV_MISSING_TOKENS, INTEGER_PATTERN, nu
     parse_decimal
 
 
+# Pandas functions here run in Python workers; ship them by value so that
+# workers need only pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def split_csv_line(line: str) -> list[str]:
     """Fields of one CSV line, quotes removed and doubled quotes undone."""
     return next(csv.reader(io.StringIO(line)), [])
