@@ -27,7 +27,7 @@ def dbscan(df: DataFrame, cols: list[str], eps: float = 0.6, min_samples: int =
                     .alias("v"))
     vecs = checkpoint(pts.groupBy("v").agg(F.min("rid").alias("id"), F.count("*").alias("w")))
     dims = grid_dims(vecs, len(cols))
-    pairs = checkpoint(grid_pairs(vecs, vecs, eps, dims, max_dist=eps)
+    pairs = checkpoint(grid_pairs(vecs, vecs, eps, dims, max_dist=eps, width=len(cols))
                        .select("qid", "pid", F.col("p_w").alias("pw")))
     core = pairs.groupBy("qid").agg(F.sum("pw").alias("nw")) \
         .select(F.col("qid").alias("id"), (F.col("nw") >= min_samples).alias("is_core"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.session import checkpoint
@@ -23,12 +23,40 @@ from cohortlens.session import checkpoint
 MAX_GRID_DIMS = 4
 
 
-def sq_dist(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length double arrays."""
+def sq_dist(a: Column, b: Column, width: int | None = None) -> Column:
+    """Squared Euclidean distance of two equal-length double arrays.
+
+    With the array ``width`` known, the sum is written out term by term, which
+    whole-stage code generation compiles; otherwise it folds over the arrays.
+    """
+    if width is not None:
+        terms = [(a[j] - b[j]) * (a[j] - b[j]) for j in range(width)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return total
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
                        lambda acc, x: acc + x)
 
 
+def distinct_vectors(points: DataFrame, keep: int, buckets: int = 256) -> DataFrame:
+    """``(vid, v, w, ids)``: each distinct vector of ``(id, v)`` rows, its row count
+    ``w`` and its ``keep`` lowest ids (``vid`` the lowest).
+
+    A vector repeated by a large share of the rows is never sorted in one task:
+    its rows are split by a hash of the id into ``buckets`` groups, each group
+    keeps its ``keep`` lowest ids, and the vector keeps the lowest of those
+    (at most ``buckets * keep`` rows). Counts come from an aggregate combined
+    map-side.
+    """
+    by_bucket = Window.partitionBy("v", "_b").orderBy("id")
+    low = points.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_b")) \
+        .withColumn("_r", F.row_number().over(by_bucket)).where(F.col("_r") <= keep) \
+        .groupBy("v").agg(F.slice(F.array_sort(F.collect_list("id")), 1, keep).alias("ids"))
+    counts = points.groupBy("v").agg(F.count("*").alias("w"))
+    return low.join(counts, "v").select(F.col("ids")[0].alias("vid"), "v", "w", "ids")
+
+
 def grid_dims(points: DataFrame, d: int) -> list[int]:
     """The coordinates to grid on: all of them, or the highest-variance ones."""
     if d <= MAX_GRID_DIMS:
@@ -43,12 +71,13 @@ def _cell(v: Column, s: float, dims: list[int]) -> Column:
 
 
 def grid_pairs(queries: DataFrame, points: DataFrame, s: float, dims: list[int],
-               max_dist: float | None = None) -> DataFrame:
+               max_dist: float | None = None, width: int | None = None) -> DataFrame:
     """Pairs ``(qid, pid, d)`` of query and point within the adjacent cells.
 
     ``queries`` and ``points`` carry ``(id, v)`` plus any other columns, which
     come through prefixed ``q_`` and ``p_``. With ``max_dist``, only pairs at
-    distance ``<= max_dist`` (which must not exceed ``s``) are kept.
+    distance ``<= max_dist`` (which must not exceed ``s``) are kept. ``width``,
+    the length of the vectors, lets the distance be compiled.
     """
     offsets = F.array(*[F.array(*[F.lit(o) for o in off])
                         for off in itertools.product((-1, 0, 1), repeat=len(dims))])
@@ -59,7 +88,7 @@ def grid_pairs(queries: DataFrame, points: DataFrame, s: float, dims: list[int],
     p = points.select(*[F.col(c).alias(f"p_{c}") for c in points.columns]) \
         .withColumn("_cell", _cell(F.col("p_v"), s, dims))
     pairs = q.join(p, "_cell").drop("_cell")
-    pairs = pairs.withColumn("d", F.sqrt(sq_dist(F.col("q_v"), F.col("p_v"))))
+    pairs = pairs.withColumn("d", F.sqrt(sq_dist(F.col("q_v"), F.col("p_v"), width)))
     if max_dist is not None:
         pairs = pairs.where(F.col("d") <= F.lit(max_dist))
     return pairs.withColumnRenamed("q_id", "qid").withColumnRenamed("p_id", "pid")

@@ -72,7 +72,7 @@ def _height(sa, sb, d):
 
 
 def nearest_clusters(live: DataFrame, dims: list[int], s0: float, extent: float,
-                     growth: float = 3.0) -> DataFrame:
+                     growth: float = 3.0, width: int | None = None) -> DataFrame:
     """``(cid, nid, h, k1, k2)``: each live cluster's certified nearest neighbour."""
     pending = live
     found = []
@@ -81,7 +81,7 @@ def nearest_clusters(live: DataFrame, dims: list[int], s0: float, extent: float,
         final = s >= extent
         side = s if not final else max(extent, 1e-12) * 1.000001
         cand = grid_pairs(pending.withColumnRenamed("cid", "id"),
-                          live.withColumnRenamed("cid", "id"), side, dims) \
+                          live.withColumnRenamed("cid", "id"), side, dims, width=width) \
             .where(F.col("qid") != F.col("pid"))
         cand = cand.select("qid", "pid", _height(F.col("q_size"), F.col("p_size"), F.col("d"))
                            .alias("h"), F.least("q_low", "p_low").alias("k1"),
@@ -187,7 +187,7 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
     s0 = extent / max(nlive, 1) ** (1.0 / len(dims))
     while nlive > max(local_finish, 1):
         rnd += 1
-        nn = checkpoint(nearest_clusters(live, dims, s0, extent))
+        nn = checkpoint(nearest_clusters(live, dims, s0, extent, width=d))
         a, b = nn.alias("a"), nn.alias("b")
         pairs = a.join(b, (F.col("a.cid") == F.col("b.nid")) & (F.col("a.nid") == F.col("b.cid"))
                        & (F.col("a.cid") < F.col("b.cid"))) \

@@ -167,3 +167,27 @@ def test_umap_layout_keeps_neighbours(spark, sf001):
         return np.mean([len(set(a[i]) & set(e[i])) for i in range(len(X))])
 
     assert kept(Y) > kept(R)
+
+
+def test_umap_graph_with_many_identical_points(spark):
+    # A vector repeated more often than k, one repeated a few times, and scattered
+    # points: copies beyond the k lowest ids see k other copies as neighbours.
+    rng = np.random.default_rng(3)
+    Z = np.vstack([np.repeat([[0.5, 0.5, 0.5]], 40, 0), np.repeat([[0.7, 0.4, 0.5]], 5, 0),
+                   rng.normal(0, 1, (30, 3)).round(1)])
+    ids = rng.permutation(np.arange(100, 100 + 3 * len(Z), 3))
+    pts = spark.createDataFrame([(int(i), [float(x) for x in z]) for i, z in zip(ids, Z)],
+                                "id bigint, v array<double>")
+    order = np.argsort(ids)
+    want = brute.fuzzy_graph(Z[order], ids[order])
+    got = {(r["src"], r["dst"]): r["weight"] for r in umap.fuzzy_graph(pts).collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12) for k in want)
+
+
+def test_distinct_vectors_keeps_lowest_ids(spark):
+    from cohortlens.operators.neighbors import distinct_vectors
+    rows = [(i, [1.0, 2.0]) for i in range(500, 0, -1)] + [(1000, [3.0, 4.0])]
+    got = {tuple(r["v"]): (r["vid"], r["w"], r["ids"]) for r in
+           distinct_vectors(spark.createDataFrame(rows, "id bigint, v array<double>"), 4).collect()}
+    assert got == {(1.0, 2.0): (1, 500, [1, 2, 3, 4]), (3.0, 4.0): (1000, 1, [1000])}
