@@ -131,6 +131,37 @@ def umap_embed(spark, data_dir, k: int = 15, epochs: int = 20):
     return embed(graph, _pca_init(pts), epochs)
 
 
+def umap_trustworthiness(spark, data_dir, k: int = 14, epochs: int = 20):
+    """Per flower, the share of its 14 nearest neighbours in the standardized
+    measurements that stay among its 14 nearest in the 2-D layout."""
+    from cohortlens.operators.umap import embed, fuzzy_graph, neighbour_retention
+    from cohortlens.session import checkpoint
+    pts = checkpoint(_scaled_points(spark, data_dir), "umap")
+    layout = checkpoint(embed(checkpoint(fuzzy_graph(pts), "umap"), _pca_init(pts), epochs),
+                        "umap")
+    return neighbour_retention(pts, layout.select("id", F.array("x", "y").alias("v")), k)
+
+
+def ward_clusters(spark, data_dir, k: int = 3):
+    """Flat Ward clusters: the k clusters left by undoing the top k-1 merges, per flower."""
+    from cohortlens.operators.dendrogram import cut_tree
+    from cohortlens.operators.numbering import dense_index
+    from cohortlens.operators.ward import ward_linkage as run_ward
+    from cohortlens.session import checkpoint
+    b = _blooms(spark, data_dir)
+    merges = checkpoint(run_ward(b, BLOOM_FEATURES), "ward")
+    leaves = dense_index(b.select("id"), ["id"], "leaf")
+    return cut_tree(merges, merges.count() + 1, k).join(leaves, "leaf").select("id", "cluster")
+
+
+def dbscan_summary(spark, data_dir, eps: float = 0.6, min_samples: int = 5):
+    """Per DBSCAN cluster (-1 is noise): rows, core rows and border rows."""
+    labels = dbscan(spark, data_dir, eps, min_samples)
+    return labels.groupBy("cluster").agg(
+        F.count("*").alias("rows"), F.count_if("is_core").alias("core"),
+        F.count_if(~F.col("is_core") & (F.col("cluster") >= 0)).alias("border"))
+
+
 def ward_approx_microclusters(spark, data_dir, k: int = 64):
     """Ward over k-means micro-clusters: merges among micro-clusters, sizes in rows."""
     from cohortlens.operators.ward import ward_microclusters

@@ -191,3 +191,66 @@ def test_distinct_vectors_keeps_lowest_ids(spark):
     got = {tuple(r["v"]): (r["vid"], r["w"], r["ids"]) for r in
            distinct_vectors(spark.createDataFrame(rows, "id bigint, v array<double>"), 4).collect()}
     assert got == {(1.0, 2.0): (1, 500, [1, 2, 3, 4]), (3.0, 4.0): (1000, 1, [1000])}
+
+
+def _cut(merges, n, k):
+    parent = list(range(n))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    node = {i: i for i in range(n)}
+    for s, left, right, _, _ in merges[:n - k]:
+        a, b = root(node[left]), root(node[right])
+        parent[b] = a
+        node[n + s] = a
+    groups = {}
+    for i in range(n):
+        groups.setdefault(root(i), set()).add(i)
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_ward_clusters_match_brute_cut(spark, sf0001):
+    from cohortlens.plans.unsupervised import ward_clusters
+    _, X, ids = _blooms(spark, sf0001)
+    want = {frozenset(int(ids[i]) for i in g) for g in _cut(brute.greedy_ward(X), len(X), 3)}
+    got = {}
+    for r in ward_clusters(spark, sf0001, 3).collect():
+        got.setdefault(r["cluster"], set()).add(r["id"])
+    assert {frozenset(g) for g in got.values()} == want
+    assert sorted(got) == [0, 1, 2]
+
+
+def test_dbscan_summary_matches_brute(spark, sf001):
+    from cohortlens.plans.unsupervised import dbscan_summary
+    _, X, _ = _blooms(spark, sf001)
+    lab, core = brute.dbscan(X, 0.6, 5)
+    want = {int(c): (int((lab == c).sum()), int((core & (lab == c)).sum()),
+                     int((~core & (lab == c)).sum()) if c >= 0 else 0) for c in set(lab)}
+    got = {r["cluster"]: (r["rows"], r["core"], r["border"])
+           for r in dbscan_summary(spark, sf001).collect()}
+    assert got == want
+
+
+def test_neighbour_retention_matches_brute(spark):
+    # Made-up points with repeated rows on both sides.
+    rng = np.random.default_rng(5)
+    X = np.vstack([rng.normal(0, 1, (30, 3)).round(1), np.repeat([[0.0, 0.0, 0.0]], 6, 0)])
+    Y = np.vstack([rng.normal(0, 1, (33, 2)).round(1), np.repeat([[1.0, 1.0]], 3, 0)])
+    ids = np.arange(10, 10 + len(X))
+    k = 4
+
+    def sets(P):
+        D = ((P[:, None] - P[None]) ** 2).sum(-1)
+        return [[ids[j] for j in sorted((j for j in range(len(P)) if j != i),
+                                        key=lambda j: (D[i, j], ids[j]))[:k]] for i in range(len(P))]
+
+    want = {int(ids[i]): len(set(a) & set(b)) for i, (a, b) in enumerate(zip(sets(X), sets(Y)))}
+    frame = lambda P: spark.createDataFrame([(int(i), [float(x) for x in p]) for i, p in zip(ids, P)],
+                                            "id bigint, v array<double>")
+    got = {r["id"]: (r["kept"], r["share"]) for r in
+           umap.neighbour_retention(frame(X), frame(Y), k).collect()}
+    assert {i: g[0] for i, g in got.items()} == want
+    assert all(math.isclose(s, n / k) for n, s in got.values())
