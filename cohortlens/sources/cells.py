@@ -5,8 +5,9 @@ The cell keeps the row with the latest ``loaded_at``, ties going to the
 greatest ``run_id``; NaN becomes NULL after the choice, so a chosen NULL or NaN
 is not replaced by an older number.
 
-Plan: the distinct ``(run_id, loaded_at)`` loads are ranked once (a small
-table: one row per load, not per measurement). Each raw row then carries a
+Plan: the distinct ``(run_id, loaded_at)`` loads are ranked once (one row
+per load, not per measurement), by range partitioning rather than a
+single-task window. Each raw row then carries a
 fixed-width ``load_rank`` and the per-cell choice is ``max_by(value,
 load_rank)``, a hash aggregate whose partial step collapses repeated runs on
 the map side. A sample re-measured in thousands of runs (such as a pooled
@@ -15,10 +16,11 @@ reference) therefore never sends its raw rows to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import nan_to_null
+from cohortlens.operators.numbering import dense_index
 
 CELL_KEY = ["sample_id", "feature"]
 
@@ -26,11 +28,12 @@ CELL_KEY = ["sample_id", "feature"]
 def ranked_loads(raw: DataFrame) -> DataFrame:
     """``(run_id, loaded_at, load_rank)``: loads numbered in (loaded_at, run_id) order.
 
-    One row per load; the global window runs over this small table only.
+    One row per load. A rank is a fixed-width key, so the per-cell choice stays
+    a hash aggregate; a (timestamp, string) ordering key would force sorting
+    every raw row.
     """
     loads = raw.select("run_id", "loaded_at").distinct()
-    return loads.withColumn(
-        "load_rank", F.row_number().over(Window.orderBy("loaded_at", "run_id")).cast("long"))
+    return dense_index(loads, ["loaded_at", "run_id"], "load_rank")
 
 
 def latest_cells(raw: DataFrame, with_runs: bool = False, with_load: bool = True) -> DataFrame:
