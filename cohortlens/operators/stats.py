@@ -87,10 +87,75 @@ def describe_text_columns(df: DataFrame, columns: list[str] | None = None) -> Da
                       F.col("t.value").alias("top"), F.col("t.count").cast("long").alias("freq"))
 
 
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                      names: list[str], extra: tuple[Column, ...] = (),
+                      accuracy: int = 10000) -> DataFrame:
+    """Exact percentiles per group, without gathering a group's values in one buffer.
+
+    Returns ``keys``, ``n`` (non-null values), the ``extra`` aggregates and one
+    column per probability, interpolated at ``p * (n - 1)`` like ``percentile``.
+
+    1. A sketch (``percentile_approx``, rank error at most ``n / accuracy``)
+       gives values just below and above each wanted rank.
+    2. A second pass counts the values under the lower one and gathers only
+       the values between the two (about ``10 n / accuracy`` per probability),
+       plus the nearest value on either side.
+    3. The two order statistics around the rank are read from the sorted
+       bracket by position. A bracket that misses them fails the query rather
+       than returning an approximate value.
+
+    Groups that grow with the data (a feature across all samples) therefore
+    cost a sketch and a thin slice each, where ``percentile`` would hold every
+    value of the group in one task.
+    """
+    v = F.col(value)
+    margin = 5.0 / accuracy
+    cuts = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    sketch = df.groupBy(*keys).agg(F.count(v).alias("n"), *extra,
+                                   F.percentile_approx(v, cuts, accuracy).alias("_b"))
+    aggs = []
+    for i in range(len(probs)):
+        lo, hi = F.col("_b")[i], F.col("_b")[len(probs) + i]
+        aggs.append(F.count_if(v < lo).alias(f"_c{i}"))
+        aggs.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_w{i}"))
+        aggs.append(F.max(F.when(v < lo, v)).alias(f"_l{i}"))
+        aggs.append(F.min(F.when(v > hi, v)).alias(f"_h{i}"))
+    sliced = df.where(v.isNotNull()).join(sketch.select(*keys, "_b"), keys) \
+        .groupBy(*keys).agg(*aggs)
+    out = sketch.join(sliced, keys, "left")
+    n = F.col("n")
+    cols = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = (n - 1).cast("double") * F.lit(p)
+        k0, k1 = F.floor(pos), F.ceil(pos)
+        # The sketch's own rank convention can sit one rank off p * (n - 1), so
+        # the nearest values just outside the bracket are added to it.
+        none = F.array().cast("array<double>")
+        w = F.concat(F.when(F.col(f"_l{i}").isNotNull(), F.array(f"_l{i}")).otherwise(none),
+                     F.col(f"_w{i}"),
+                     F.when(F.col(f"_h{i}").isNotNull(), F.array(f"_h{i}")).otherwise(none))
+        below = F.col(f"_c{i}") - F.when(F.col(f"_l{i}").isNotNull(), 1).otherwise(0)
+        x0 = F.try_element_at(w, (k0 - below + 1).cast("int"))
+        x1 = F.try_element_at(w, (k1 - below + 1).cast("int"))
+        inside = (k0 >= below) & (k1 - below < F.size(w))
+        picked = F.when(k1 == k0, x0).otherwise((k1 - pos) * x0 + (pos - k0) * x1)
+        cols.append(F.when(n == 0, F.lit(None).cast("double")).when(inside, picked).otherwise(
+            F.raise_error(F.lit(f"percentile {p}: the sketch bracket missed the rank"))
+            .cast("double")).alias(name))
+    return out.select(*keys, "n", *[e for e in sketch.columns if e not in (*keys, "n", "_b")],
+                      *cols)
+
+
 def feature_summary(cells: DataFrame, stat: str) -> DataFrame:
-    """Per-feature ``n`` and one of ``mean``, ``variance`` or ``median``."""
+    """Per-feature ``n`` and one of ``mean``, ``variance`` or ``median``.
+
+    The median is exact but never gathers a feature's values in one task
+    (``exact_percentiles``): a feature's group grows with the number of samples.
+    """
     v = F.col("value")
-    exprs = {"mean": F.avg(v), "variance": F.var_samp(v), "median": F.median(v)}
+    if stat == "median":
+        return exact_percentiles(cells, ["feature"], "value", [0.5], ["median"])
+    exprs = {"mean": F.avg(v), "variance": F.var_samp(v)}
     return cells.groupBy("feature").agg(F.count(v).alias("n"), exprs[stat].alias(stat))
 
 

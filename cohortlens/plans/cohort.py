@@ -101,9 +101,8 @@ def cohort_feature_summary(spark, data_dir, cohort: str = DEFAULT_COHORT,
     wanted = default_features(spark, data_dir) if wanted is None else wanted
     j = _cohort_cells(spark, data_dir, cohort, wanted).where(F.col(group).isNotNull())
     v = F.col("value")
-    return j.groupBy("feature", group).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("variance"),
-        F.median(v).alias("median"))
+    return stats.exact_percentiles(j, ["feature", group], "value", [0.5], ["median"],
+                                   extra=(F.avg(v).alias("mean"), F.var_samp(v).alias("variance")))
 
 
 def analysis_table(spark, data_dir, cohort: str = DEFAULT_COHORT,

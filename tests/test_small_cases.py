@@ -150,3 +150,22 @@ def test_decode_unknown_code_fails(spark):
     df = spark.createDataFrame([(0,), (1,), (7,)], "diagnosis int")
     with pytest.raises(Exception, match="7"):
         frames.decode_labels(df, "diagnosis", {0: "malignant", 1: "benign"}).collect()
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    groups = {"big": rng.normal(0, 1, 60000).round(3), "ties": np.repeat([1.0, 2.0, 2.0, 5.0], 500),
+              "one": np.array([4.0]), "two": np.array([1.0, 8.0]), "skewed": rng.exponential(1, 3001)}
+    rows = [(g, float(x)) for g, xs in groups.items() for x in xs] + [("nulls", None), ("big", None)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["g"]: r for r in stats.exact_percentiles(
+        df, ["g"], "value", probs, ["q1", "q2", "q3"],
+        extra=(F.max("value").alias("top"),)).collect()}
+    assert got["nulls"]["n"] == 0 and got["nulls"]["q2"] is None
+    for g, xs in groups.items():
+        r = got[g]
+        assert r["n"] == len(xs) and r["top"] == xs.max()
+        for p, name in zip(probs, ["q1", "q2", "q3"]):
+            assert math.isclose(r[name], float(np.percentile(xs, 100 * p)), rel_tol=1e-12, abs_tol=1e-12)
