@@ -9,22 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.stats import unpivot_columns
+from cohortlens.operators.stats import exact_percentiles, unpivot_columns
 
 
 def box_stats(df: DataFrame, by: str, value: str = "value", whis: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count per group.
 
-    Pass 1 computes exact quartiles per group; pass 2 joins each value to its
+    Pass 1 computes exact quartiles per group (``exact_percentiles``, which
+    never holds a group's values in one buffer); pass 2 joins each value to its
     group's fences and takes the furthest values inside them. Whiskers never
     end inside the box.
     """
     v = F.col(value)
-    q = df.where(v.isNotNull()).groupBy(by).agg(
-        F.count(v).alias("n"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    fences = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q3"))
+    fences = exact_percentiles(df.where(v.isNotNull()), [by], value, [0.25, 0.5, 0.75],
+                               ["q1", "median", "q3"])
     fences = fences.withColumn("_lo", F.col("q1") - whis * (F.col("q3") - F.col("q1"))) \
         .withColumn("_hi", F.col("q3") + whis * (F.col("q3") - F.col("q1")))
     joined = df.where(v.isNotNull()).select(by, v.alias("_v")).join(fences, by)
