@@ -187,7 +187,8 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
     s0 = extent / max(nlive, 1) ** (1.0 / len(dims))
     while nlive > max(local_finish, 1):
         rnd += 1
-        nn = checkpoint(nearest_clusters(live, dims, s0, extent, width=d))
+        # Each search level is already a written table; their union is re-read as is.
+        nn = nearest_clusters(live, dims, s0, extent, width=d)
         a, b = nn.alias("a"), nn.alias("b")
         pairs = a.join(b, (F.col("a.cid") == F.col("b.nid")) & (F.col("a.nid") == F.col("b.cid"))
                        & (F.col("a.cid") < F.col("b.cid"))) \
