@@ -3,7 +3,8 @@
 Per level, rows are routed to their node by the splits found so far (a CASE
 expression over literals, so nothing is cached between levels). Class counts
 are aggregated per (node, feature, value); running sums in value order give
-the class counts left of every midpoint. Each candidate is scored by
+the class counts left of every midpoint. The sums are computed per range
+chunk and offset by the chunks before, so no task sorts a whole feature. Each candidate is scored by
 ``S = (L0^2 + L1^2)/nL + (R0^2 + R1^2)/nR``; maximizing S minimizes the
 size-weighted Gini impurity of the children. S is formed as one division of
 two exact integers, so equal scores compare equal and ties go to the lower
@@ -71,6 +72,40 @@ def _node_counts(rows: DataFrame, label: str) -> dict[int, tuple[int, int]]:
     return {r["node"]: (int(r["c0"]), int(r["c1"])) for r in agg.collect()}
 
 
+def running_counts(counts: DataFrame, parts: int) -> DataFrame:
+    """``(node, f, v, nv, l0, l1, t0, t1)`` from class counts per ``(node, f, v)``.
+
+    ``l0``/``l1`` count the rows at or below ``v`` within ``(node, f)``, ``nv``
+    is the next value and ``t0``/``t1`` the totals. A continuous feature has
+    about as many values as rows, so a ``(node, f)`` group is never sorted in
+    one task: values are range-partitioned into ``parts`` chunks, each chunk
+    keeps its own running sums, and a table with one row per chunk and group
+    supplies the offsets, the first value of the next chunk and the totals.
+    """
+    mid = F.monotonically_increasing_id()
+    ranged = counts.repartitionByRange(parts, "node", "f", "v") \
+        .sortWithinPartitions("node", "f", "v").withColumn("_part", F.shiftright(mid, 33))
+    local = Window.partitionBy("_part", "node", "f").orderBy("v")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chunks = ranged.select("_part", "node", "f", "v", F.lead("v").over(local).alias("_nv"),
+                           F.sum("c0").over(upto).alias("_l0"), F.sum("c1").over(upto).alias("_l1"))
+    sizes = ranged.groupBy("_part", "node", "f").agg(
+        F.sum("c0").alias("_s0"), F.sum("c1").alias("_s1"), F.min("v").alias("_first"))
+    order = Window.partitionBy("node", "f").orderBy("_part")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("node", "f")
+    offsets = sizes.select(
+        "_part", "node", "f",
+        F.coalesce(F.sum("_s0").over(before), F.lit(0)).alias("_o0"),
+        F.coalesce(F.sum("_s1").over(before), F.lit(0)).alias("_o1"),
+        F.lead("_first").over(order).alias("_next"),
+        F.sum("_s0").over(whole).alias("t0"), F.sum("_s1").over(whole).alias("t1"))
+    return chunks.join(offsets, ["_part", "node", "f"]).select(
+        "node", "f", "v", F.coalesce("_nv", "_next").alias("nv"),
+        (F.col("_l0") + F.col("_o0")).alias("l0"), (F.col("_l1") + F.col("_o1")).alias("l1"),
+        "t0", "t1")
+
+
 def _best_splits(rows: DataFrame, features: list[str], label: str, open_nodes: list[int]):
     active = rows.where(F.col("node").isin(open_nodes))
     items = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v"))
@@ -78,14 +113,8 @@ def _best_splits(rows: DataFrame, features: list[str], label: str, open_nodes: l
     counts = active.select("node", F.col(label).alias("_y"), F.inline(items)) \
         .groupBy("node", "f", "v").agg(F.count_if(F.col("_y") == 0).alias("c0"),
                                        F.count_if(F.col("_y") == 1).alias("c1"))
-    w = Window.partitionBy("node", "f").orderBy("v")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("node", "f")
-    cand = counts.select(
-        "node", "f", "v", F.lead("v").over(w).alias("nv"),
-        F.sum("c0").over(run).alias("l0"), F.sum("c1").over(run).alias("l1"),
-        F.sum("c0").over(whole).alias("t0"), F.sum("c1").over(whole).alias("t1"))
-    cand = cand.where(F.col("nv").isNotNull())
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cand = running_counts(counts, parts).where(F.col("nv").isNotNull())
     l0, l1 = F.col("l0"), F.col("l1")
     r0, r1 = F.col("t0") - l0, F.col("t1") - l1
     nl, nr = l0 + l1, r0 + r1

@@ -169,3 +169,17 @@ def test_exact_percentiles_match_numpy(spark):
         assert r["n"] == len(xs) and r["top"] == xs.max()
         for p, name in zip(probs, ["q1", "q2", "q3"]):
             assert math.isclose(r[name], float(np.percentile(xs, 100 * p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_running_counts_across_chunks(spark):
+    rows = [(1, 0, float(v), v % 2, 1 - v % 2) for v in range(40)] + \
+        [(1, 1, float(v), 1, 0) for v in (5, 3, 9)] + [(2, 0, 7.0, 2, 1)]
+    counts = spark.createDataFrame(rows, "node int, f int, v double, c0 long, c1 long")
+    got = {(r["node"], r["f"], r["v"]): (r["nv"], r["l0"], r["l1"], r["t0"], r["t1"])
+           for r in tree.running_counts(counts, 7).collect()}
+    assert got[(1, 0, 0.0)] == (1.0, 0, 1, 20, 20)
+    assert got[(1, 0, 20.0)] == (21.0, 10, 11, 20, 20)
+    assert got[(1, 0, 39.0)] == (None, 20, 20, 20, 20)
+    assert got[(1, 1, 3.0)] == (5.0, 1, 0, 3, 0) and got[(1, 1, 9.0)] == (None, 3, 0, 3, 0)
+    assert got[(2, 0, 7.0)] == (None, 2, 1, 2, 1)
+    assert len(got) == 44
