@@ -87,6 +87,14 @@ def describe_text_columns(df: DataFrame, columns: list[str] | None = None) -> Da
                       F.col("t.value").alias("top"), F.col("t.count").cast("long").alias("freq"))
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key."""
+    r = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_key_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_key_{k}" for k in keys])
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                       names: list[str], extra: tuple[Column, ...] = (),
                       accuracy: int = 10000) -> DataFrame:
@@ -120,9 +128,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
         aggs.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_w{i}"))
         aggs.append(F.max(F.when(v < lo, v)).alias(f"_l{i}"))
         aggs.append(F.min(F.when(v > hi, v)).alias(f"_h{i}"))
-    sliced = df.where(v.isNotNull()).join(sketch.select(*keys, "_b"), keys) \
+    sliced = _join_keys(df.where(v.isNotNull()), sketch.select(*keys, "_b"), keys) \
         .groupBy(*keys).agg(*aggs)
-    out = sketch.join(sliced, keys, "left")
+    out = _join_keys(sketch, sliced, keys, "left")
     n = F.col("n")
     cols = []
     for i, (p, name) in enumerate(zip(probs, names)):

@@ -158,12 +158,14 @@ def test_exact_percentiles_match_numpy(spark):
     groups = {"big": rng.normal(0, 1, 60000).round(3), "ties": np.repeat([1.0, 2.0, 2.0, 5.0], 500),
               "one": np.array([4.0]), "two": np.array([1.0, 8.0]), "skewed": rng.exponential(1, 3001)}
     rows = [(g, float(x)) for g, xs in groups.items() for x in xs] + [("nulls", None), ("big", None)]
+    rows += [(None, 3.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g string, value double")
     probs = [0.25, 0.5, 0.75]
     got = {r["g"]: r for r in stats.exact_percentiles(
         df, ["g"], "value", probs, ["q1", "q2", "q3"],
         extra=(F.max("value").alias("top"),)).collect()}
     assert got["nulls"]["n"] == 0 and got["nulls"]["q2"] is None
+    assert (got[None]["q1"], got[None]["q2"], got[None]["q3"]) == (1.5, 2.0, 2.5)
     for g, xs in groups.items():
         r = got[g]
         assert r["n"] == len(xs) and r["top"] == xs.max()
