@@ -53,8 +53,9 @@ def test_logistic_matches_newton(spark, sf001):
     assert np.allclose([m.intercept, *m.coefficients], beta, rtol=1e-8)
 
 
-def test_tree_matches_brute_force(spark, sf001):
-    b = read_table(spark, sf001, "biopsies")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tree_matches_brute_force(spark, data_root, folder):
+    b = read_table(spark, f"{data_root}/{folder}", "biopsies")
     pdf = b.toPandas()
     want = brute.exact_tree(pdf[PAIR].to_numpy(float), pdf["diagnosis"].to_numpy())
     got = tree.tree_fit(b, PAIR, "diagnosis", 3).nodes
