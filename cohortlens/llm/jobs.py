@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import pieces, quality, toxicity
+from cohortlens.llm import pieces, pii, quality, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document under the 32,000-piece model in ``TOKENIZER_DIR``."""
     model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode_documents(_table(spark, data_dir, "documents"), model)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    documents = _table(spark, data_dir, "documents")
+    return pii.find_personal_data(documents, pii.train(documents))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page, written to web archives and read back."""
+    return warc.archive_pages(_table(spark, data_dir, "pages"))
