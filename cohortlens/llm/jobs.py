@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import pieces, pii, quality, toxicity, warc
+from cohortlens.llm import chunks, pieces, pii, quality, topk, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page, written to web archives and read back."""
     return warc.archive_pages(_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best rows by inner product for every 20th vector."""
+    return topk.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents repeat, and what to remove."""
+    return chunks.repeated_passages(_table(spark, data_dir, "documents"))

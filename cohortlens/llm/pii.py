@@ -225,8 +225,9 @@ def added_spans(model: FieldModel, text: str, base: list[Span], sure: float = 0.
     for (a, b), row in zip(words.spans, p):
         while k < len(starts) and starts[k][1] <= a:
             k += 1
+        b = a + len(text[a:b].rstrip(".,;:!?\"'"))
         kind = int(row.argmax())
-        if kind == 0 or row[kind] < sure or any(s < b and a < e for s, e in starts[k:k + 4]):
+        if kind == 0 or row[kind] < sure or a == b or any(s < b and a < e for s, e in starts[k:k + 4]):
             continue
         if out and out[-1][1] == kind - 1 and a - out[-1][2] <= 1:
             out[-1] = (out[-1][0], kind - 1, b)
