@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import chunks, pieces, pii, quality, topk, toxicity, warc
+from cohortlens.llm import (chunks, contamination, pieces, pii, quality, similar, suffixes, topk,
+                            toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents repeat, and what to remove."""
     return chunks.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar.similar_groups(_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, word for word or lightly edited."""
+    return contamination.find_items(_table(spark, data_dir, "documents"),
+                                    _table(spark, data_dir, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document covered by 400-byte strings that occur elsewhere."""
+    return suffixes.repeated_bytes(_table(spark, data_dir, "documents"))
