@@ -29,7 +29,7 @@ from cohortlens.llm.text import list_parts, text_slices
 from cohortlens.operators.neighbors import connected_components
 from cohortlens.session import checkpoint
 
-HUBS = 16  # members of a group compared with all others in one round
+HUBS = 128  # members of a group compared with all others in one round
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,10 +152,20 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
         .select("a", "b", "ta", "tb").mapInArrow(verify, "a long, b long")
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    return connected_components(both.select(F.col("a").alias("id")).distinct(),
-                                both.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+def _merge_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, label`` after new edges: only the graph of the components they join is walked."""
+    side = lambda node: labels.select(F.col("id").alias(node), F.col("label").alias(f"l{node}"))
+    joined = edges.join(side("a"), "a").join(side("b"), "b").where("la != lb")
+    both = checkpoint(joined.select(F.explode(F.array(
+        F.struct(F.col("la").alias("src"), F.col("lb").alias("dst")),
+        F.struct(F.col("lb").alias("src"), F.col("la").alias("dst")))).alias("e"))
+        .select("e.*").distinct(), "links")
+    if both.isEmpty():
+        return labels
+    top = connected_components(both.select(F.col("src").alias("id")).distinct(), both) \
+        .select(F.col("id").alias("label"), F.col("label").alias("_top"))
+    return checkpoint(labels.join(top, "label", "left")
+                      .select("id", F.coalesce("_top", "label").alias("label")), "labels")
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -210,13 +220,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     hub = groups.groupBy("sig").agg(F.max(F.struct("fame", "node")).alias("_hub")) \
         .select("sig", F.col("_hub.node").alias("a"))
     pairs = groups.join(hub, "sig").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    edges = checkpoint(_similar_pairs(pairs, texts, width, percent), "edges")
+    labels = _merge_labels(fame.select(F.col("node").alias("id"), F.col("node").alias("label")),
+                           checkpoint(_similar_pairs(pairs, texts, width, percent), "edges"))
     open_ = groups.join(hub.select("sig", F.col("a").alias("node")), ["sig", "node"], "left_anti")
-    labels = _components(edges)
     while True:
         # groups whose members are connected need no more comparisons
-        marked = open_.join(labels.withColumnRenamed("id", "node"), "node", "left") \
-            .withColumn("label", F.coalesce("label", "node"))
+        marked = open_.join(labels.withColumnRenamed("id", "node"), "node")
         apart = marked.groupBy("sig").agg(F.min("label").alias("_a"), F.max("label").alias("_z")) \
             .where("_a != _z").select("sig")
         left = checkpoint(marked.join(apart, "sig"), "open")
@@ -230,10 +239,9 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                           .select("sig", F.col("node").alias("a"), F.col("label").alias("_la")), "hubs")
         pairs = left.join(hubs, "sig").where("label != _la") \
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        edges = checkpoint(edges.unionByName(_similar_pairs(pairs, texts, width, percent)), "edges")
+        labels = _merge_labels(labels, checkpoint(_similar_pairs(pairs, texts, width, percent), "edges"))
         open_ = left.drop("label").join(hubs.select("sig", F.col("a").alias("node")),
                                         ["sig", "node"], "left_anti")
-        labels = _components(edges)
     joined = nodes.join(labels.withColumnRenamed("id", "node"), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
     lowest = joined.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("_low"))
