@@ -124,13 +124,15 @@ def remove_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
     A cut within a character, which ends a chunk by chance, leaves U+FFFD for its rest.
     """
-    spans = passages.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
+    columns = documents.columns
+    name = "_" * (1 + max(map(len, columns)))  # longer than any other, so it is free
+    spans = passages.select("doc_id", F.col("spans").alias(name))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, out = batch.schema.get_field_index("text"), []
             for text, parts in zip(batch.column("text").to_pylist(),
-                                   batch.column("_spans").to_pylist()):
+                                   batch.column(name).to_pylist()):
                 if parts:
                     raw, kept, last = text.encode(), [], 0
                     for part in parts:
@@ -140,6 +142,5 @@ def remove_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
                 out.append(text)
             yield batch.set_column(at, batch.schema.field(at),
                                    pa.array(out, batch.schema.field(at).type)) \
-                .select(documents.columns)
-    return documents.join(spans, documents["doc_id"] == spans["_id"], "left").drop("_id") \
-        .mapInArrow(cut, documents.schema)
+                .select(columns)
+    return documents.join(spans, "doc_id", "left").mapInArrow(cut, documents.schema)

@@ -102,6 +102,7 @@ class _Band:
         """Starts of windows, and the items they may be near."""
         inside = known[self.width:] - known[:-self.width]
         starts = np.flatnonzero(inside >= self.width - self.edits)
+        starts = starts[text[starts] != text[-1]]  # what lies behind a text begins no window
         at, item = [np.zeros(0, int)], [np.zeros(0, int)]
         for part in np.array_split(starts, len(starts) // 50_000 + 1):
             for walk in self.walks:

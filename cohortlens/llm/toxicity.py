@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning.
 
 A document is a bag of sentences. Each sentence gets a logistic score from its words, and
-the document is toxic if any sentence is: ``1 - prod(1 - p)`` (noisy-or). Only documents
-are labelled; the gradient through the noisy-or finds the sentences, so the model also
+the document is toxic if any sentence is: ``1 - prod(1 - p)`` (noisy-or). One more factor,
+the leak, stands for labels that no sentence explains; without it, such labels would raise
+every sentence's score, and long documents would seem toxic. Only documents are labelled; the gradient through the noisy-or finds the sentences, so the model also
 says which sentence offends. Sentences end at ``.``, ``!``, ``?`` or a line break; words
 are runs of letters in lower case.
 """
@@ -27,11 +28,12 @@ MIN_DOCS_PER_WORD = 5
 
 @dataclass
 class SentenceModel:
-    """Word weights and the bias of the sentence score."""
+    """Word weights and the bias of the sentence score, and the log-odds of the leak."""
 
     words: list[str]
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,14 +52,19 @@ def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray
     return tokens.filter(pa.array(keep)), sentence[keep], owner, doc[keep]
 
 
-def _noisy_or(logit: np.ndarray, owner: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray]:
+def _chance(logit: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
+def _noisy_or(logit: np.ndarray, owner: np.ndarray, docs: int, leak: float
+              ) -> tuple[np.ndarray, np.ndarray]:
     """Sentence probabilities and document scores."""
-    p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-    miss = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), docs)
+    p = _chance(logit)
+    miss = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), docs) + np.log1p(-_chance(leak))
     return p, -np.expm1(miss)
 
 
-def fit(sample: pa.Table, rounds: int = 200, rate: float = 0.1, l1: float = 1e-3
+def fit(sample: pa.Table, rounds: int = 120, rate: float = 0.1, l1: float = 1e-3
         ) -> SentenceModel:
     """Fit word weights by Adam on the noisy-or likelihood of the document labels.
 
@@ -70,7 +77,7 @@ def fit(sample: pa.Table, rounds: int = 200, rate: float = 0.1, l1: float = 1e-3
     y = sample["label"].to_numpy().astype(float)
     base = (y.sum() + 0.5) / (len(y) + 1)
     if len(set(y.tolist())) < 2:
-        return SentenceModel([], np.zeros(0), float(np.log(base / (1 - base))))
+        return SentenceModel([], np.zeros(0), -30.0, float(np.log(base / (1 - base))))
     tokens, sentence, owner, doc = _words(text)
     codes = tokens.dictionary_encode()
     code = codes.indices.to_numpy()
@@ -81,19 +88,23 @@ def fit(sample: pa.Table, rounds: int = 200, rate: float = 0.1, l1: float = 1e-3
     f, s = number[code[on]], sentence[on]
     size = int(known.sum())
     per_doc = np.bincount(owner, minlength=len(y)).mean()
-    w = np.r_[np.zeros(size), np.log(base / per_doc)]
-    m, v = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, rounds + 1):
-        logit = np.bincount(s, w[f], len(owner)) + w[-1]
-        p, score = _noisy_or(logit, owner, len(y))
-        pull = np.where(y == 1, (1 - score) / np.maximum(score, 1e-9), -1.0)
-        up = pull[owner] * p
-        g = np.r_[np.bincount(f, up[s], size), up.sum()] / len(y)
-        g[:-1] -= l1 * np.tanh(50 * w[:-1])
-        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        w += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    w = np.r_[np.zeros(size), np.log(base / per_doc), -30.0]
+    for leaking in (False, True):  # words come first, or the leak would explain every label
+        m, v = np.zeros_like(w), np.zeros_like(w)
+        if leaking:
+            w[-1] = np.log(base / 2)
+        for step in range(1, rounds + 1):
+            logit = np.bincount(s, w[f], len(owner)) + w[-2]
+            p, score = _noisy_or(logit, owner, len(y), w[-1])
+            pull = np.where(y == 1, (1 - score) / np.maximum(score, 1e-9), -1.0)
+            up = pull[owner] * p
+            g = np.r_[np.bincount(f, up[s], size), up.sum(),
+                      leaking * pull.sum() * _chance(w[-1])] / len(y)
+            g[:-2] -= l1 * np.tanh(50 * w[:-2])
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            w += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     words = codes.dictionary.filter(pa.array(known)).to_pylist()
-    return SentenceModel(words, w[:-1], float(w[-1]))
+    return SentenceModel(words, w[:-2], float(w[-2]), float(w[-1]))
 
 
 def _logits(model: SentenceModel, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +119,7 @@ def _scorer(model: SentenceModel) -> Callable:
     def score(batches):
         for batch, text in text_slices(batches):
             logit, owner = _logits(model, text)
-            p, total = _noisy_or(logit, owner, len(text))
+            p, total = _noisy_or(logit, owner, len(text), model.leak)
             order = np.lexsort((-np.arange(len(p)), p, owner))
             last = order[np.flatnonzero(np.r_[owner[order][1:] != owner[order][:-1], True])]
             first = np.searchsorted(owner, np.arange(len(text)))
