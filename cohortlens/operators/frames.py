@@ -130,8 +130,16 @@ def subset_samples(cells: DataFrame, keys: DataFrame, strict: bool = False) -> D
     return kept.withColumn("n_missing_samples", n_missing.scalar())
 
 
-def lookup_samples(meta: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
-    """Metadata rows for a ``(sample_id, ord)`` key list; repeated keys repeat rows."""
+def lookup_samples(meta: DataFrame, keys: DataFrame, columns: list[str],
+                   strict: bool = False) -> DataFrame:
+    """Metadata rows for a ``(sample_id, ord)`` key list; repeated keys repeat rows.
+
+    ``strict=True`` raises when a requested sample has no metadata row.
+    """
+    if strict:
+        n = keys.join(meta, "sample_id", "left_anti").select("sample_id").distinct().count()
+        if n:
+            raise KeyError(f"{n} requested samples have no metadata")
     return keys.join(meta.select("sample_id", *columns), "sample_id") \
         .select("ord", "sample_id", *columns)
 

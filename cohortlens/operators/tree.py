@@ -6,9 +6,9 @@ are aggregated per (node, feature, value); running sums in value order give
 the class counts left of every midpoint. The sums are computed per range
 chunk and offset by the chunks before, so no task sorts a whole feature. Each candidate is scored by
 ``S = (L0^2 + L1^2)/nL + (R0^2 + R1^2)/nR``; maximizing S minimizes the
-size-weighted Gini impurity of the children. S is formed as one division of
-two exact integers, so equal scores compare equal and ties go to the lower
-feature index, then the lower threshold. Only the best split per node (a
+size-weighted Gini impurity of the children. S is written out to 24 decimals
+by long division of exact integers, so equal scores compare equal at any number
+of rows, and ties go to the lower feature index, then the lower threshold. Only the best split per node (a
 handful of rows) reaches the Spark driver.
 """
 
@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import checkpoint
+
 
 @dataclass
 class TreeNode:
@@ -83,8 +85,10 @@ def running_counts(counts: DataFrame, parts: int) -> DataFrame:
     supplies the offsets, the first value of the next chunk and the totals.
     """
     mid = F.monotonically_increasing_id()
-    ranged = counts.repartitionByRange(parts, "node", "f", "v") \
-        .sortWithinPartitions("node", "f", "v").withColumn("_part", F.shiftright(mid, 33))
+    # written once: a second run could draw other range limits
+    ranged = checkpoint(counts.repartitionByRange(parts, "node", "f", "v")
+                        .sortWithinPartitions("node", "f", "v")
+                        .withColumn("_part", F.shiftright(mid, 33)), "counts")
     local = Window.partitionBy("_part", "node", "f").orderBy("v")
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunks = ranged.select("_part", "node", "f", "v", F.lead("v").over(local).alias("_nv"),
@@ -115,15 +119,16 @@ def _best_splits(rows: DataFrame, features: list[str], label: str, open_nodes: l
                                        F.count_if(F.col("_y") == 1).alias("c1"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cand = running_counts(counts, parts).where(F.col("nv").isNotNull())
-    l0, l1 = F.col("l0"), F.col("l1")
-    r0, r1 = F.col("t0") - l0, F.col("t1") - l1
+    l0, l1, t0, t1 = (F.col(c).cast("decimal(13,0)") for c in ("l0", "l1", "t0", "t1"))
+    r0, r1 = t0 - l0, t1 - l1
     nl, nr = l0 + l1, r0 + r1
     num = (l0 * l0 + l1 * l1) * nr + (r0 * r0 + r1 * r1) * nl
-    score = num.cast("double") / (nl * nr).cast("double")
     thr = (F.col("v") + F.col("nv")) / 2
-    best = cand.select("node", "f", thr.alias("thr"), score.alias("s")).groupBy("node").agg(
-        F.min_by(F.struct("f", "thr"), F.struct(-F.col("s"), F.col("f"), F.col("thr")))
-        .alias("b"))
+    digits = cand.select("node", "f", thr.alias("thr"), num.alias("rest"), (nl * nr).alias("den")) \
+        .selectExpr("*", "rest div den as s0", "rest % den * 1000000000000BD as rest1") \
+        .selectExpr("*", "rest1 div den as s1", "rest1 % den * 1000000000000BD div den as s2")
+    best = digits.groupBy("node").agg(F.min_by(
+        F.struct("f", "thr"), F.struct(*(-F.col(s) for s in ("s0", "s1", "s2")), "f", "thr")).alias("b"))
     return {r["node"]: (int(r["b"]["f"]), float(r["b"]["thr"])) for r in best.collect()}
 
 

@@ -87,7 +87,7 @@ def read_keyed_csv(spark: SparkSession, path: str, tokens: list[str] | None = No
     names = unique_names(split_csv_line(first["value"])) if first else []
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
     raw = spark.read.schema(schema).option("header", True).option("enforceSchema", True) \
-        .option("nullValue", "").option("emptyValue", "").csv(path)
+        .option("nullValue", "").option("emptyValue", "").option("escape", '"').csv(path)
     typed = raw.select(*[null_tokens(F.col(f"_c{i}"), tokens).alias(n)
                          for i, n in enumerate(names)])
     return typed, names
