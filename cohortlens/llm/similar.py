@@ -29,7 +29,8 @@ from cohortlens.llm.text import list_parts, text_slices
 from cohortlens.operators.neighbors import connected_components
 from cohortlens.session import checkpoint
 
-HUBS = 128  # members of a group compared with all others in one round
+HUBS = 512  # members of a group compared with all others in one round
+_CELLS = 256  # of a sketch
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,8 +132,31 @@ def _nodes(h: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return _mix(total, 11).view(np.int64)
 
 
+def _sketches(h: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """A byte for each of ``_CELLS`` parts of the shingle domain: what the set holds there.
+
+    Two sets differ in at least as many shingles as their sketches do in bytes.
+    """
+    content = np.zeros(rows * _CELLS, np.uint64)
+    np.add.at(content, row * _CELLS + (_mix(h, 4) % np.uint64(_CELLS)).astype(np.int64), _mix(h, 6))
+    ends = np.arange(rows + 1, dtype=np.int32) * _CELLS
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(
+        (content >> np.uint64(56)).astype(np.uint8))])
+
+
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose texts are similar enough."""
+    """The pairs ``a, b`` of nodes whose texts are similar enough.
+
+    Pairs whose sketches differ in more bytes than similar sets can are left out first.
+    """
+    def maybe(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _CELLS)
+                    for c in ("sa", "sb"))
+            differ = (a != b).sum(axis=1) * (100 + percent)
+            yield batch.select(["a", "b"]).filter(
+                pa.array(differ <= (100 - percent) * batch.column("size").to_numpy()))
+
     def verify(batches):
         for batch in batches:
             for part, left in text_slices([batch], "ta", 2 << 20):
@@ -145,10 +169,13 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
                                    minlength=len(left))
                 union = np.bincount(row, minlength=len(left)) - both
                 yield part.select(["a", "b"]).filter(pa.array(100 * both >= percent * union))
-    side = lambda node, text: texts.select(F.col("node").alias(node), F.col("text").alias(text),
-                                           F.col("n").alias(f"n{node}"))
+    side = lambda node, *more: texts.select(
+        F.col("node").alias(node), *(F.col(c).alias(c[0] + node) for c in more))
     near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-    return pairs.join(side("a", "ta"), "a").join(side("b", "tb"), "b").where(near) \
+    left = pairs.join(side("a", "n", "sketch"), "a").join(side("b", "n", "sketch"), "b").where(near) \
+        .select("a", "b", "sa", "sb", (F.col("na") + F.col("nb")).alias("size")) \
+        .mapInArrow(maybe, "a long, b long")
+    return left.join(side("a", "text"), "a").join(side("b", "text"), "b") \
         .select("a", "b", "ta", "tb").mapInArrow(verify, "a long, b long")
 
 
@@ -200,7 +227,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_nodes(h, row, len(text))), pa.array(np.bincount(row, minlength=len(text))
                                                                .astype(np.int64)),
-                 batch.column("doc_id"), text], ["node", "n", "doc_id", "text"])
+                 batch.column("doc_id"), text, _sketches(h, row, len(text))],
+                ["node", "n", "doc_id", "text", "sketch"])
 
     nodes = checkpoint(source.mapInArrow(sizes, f"doc_id {kind}, node long, n long"), "nodes")
     signs = source.mapInArrow(signed, "sig long, node long")
@@ -211,9 +239,9 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     first = nodes.join(groups.select("node").distinct(), "node", "left_semi") \
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = checkpoint(source.join(first.select("doc_id"), "doc_id", "left_semi")
-                       .mapInArrow(with_text, f"node long, n long, doc_id {kind}, text string")
+                       .mapInArrow(with_text, f"node long, n long, doc_id {kind}, text string, sketch binary")
                        .join(first, ["node", "doc_id"], "left_semi")
-                       .dropDuplicates(["node"]).select("node", "n", "text"), "texts")
+                       .dropDuplicates(["node"]).select("node", "n", "text", "sketch"), "texts")
     # the node in most groups is likely the origin of its near copies: the first hub
     fame = groups.groupBy("node").agg(F.count("*").alias("fame"))
     groups = checkpoint(groups.join(fame, "node"), "groups")
