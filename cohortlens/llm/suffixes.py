@@ -247,9 +247,10 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         .withColumn("key", F.xxhash64("doc_id", "text"))
     cut = source.select("key", "text").where(F.octet_length("text") >= length).mapInArrow(
         _stretch_rows(length), "key long, start int, n int, core long, whole long")
-    shared = cut.groupBy("core").agg(F.count("*").alias("_n"), F.min("whole").alias("_a"),
+    # written first, so that the join below can split a core with very many places
+    shared = checkpoint(cut.groupBy("core").agg(F.count("*").alias("_n"), F.min("whole").alias("_a"),
                                      F.max("whole").alias("_z")) \
-        .where("_n > 1").select("core", F.expr("_a != _z").alias("mixed"))
+        .where("_n > 1").select("core", F.expr("_a != _z").alias("mixed")), "cores")
     places = checkpoint(cut.join(shared, "core"), "stretches")
     # in a core with different stretches, one of each takes part in the sorting
     spot = F.struct("key", "start")
