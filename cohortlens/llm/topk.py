@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP = 4096  # queries in a group
+SHARE = 1024  # data rows that a task searches at least, if there are so many
 LEAF = 256
 FAN = 8
 
@@ -180,7 +181,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         .withColumn("_key", F.xxhash64("id", "vector"))
     groups = max(1, -(-queries.count() // GROUP))
     # with few groups, each is searched in several tasks, each with a share of the data
-    shares = max(1, -(-int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // groups))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(1, min(-(-tasks // groups), rows.count() // SHARE))
     part = lambda group, share: (group * shares + share).cast("int").alias("_part")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.withColumn("_share", each(shares)).select(
