@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.text import list_parts, text_slices
@@ -132,16 +132,27 @@ def _nodes(h: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return _mix(total, 11).view(np.int64)
 
 
-def _sketches(h: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+def _sketches(h: np.ndarray, row: np.ndarray, rows: int) -> tuple[pa.Array, pa.Array]:
     """A byte for each of ``_CELLS`` parts of the shingle domain: what the set holds there.
 
-    Two sets differ in at least as many shingles as their sketches do in bytes.
+    Two sets differ in at least as many shingles as their sketches do in bytes. The lowest
+    bits of the bytes come second, packed into longs that a join condition can compare.
     """
     content = np.zeros(rows * _CELLS, np.uint64)
     np.add.at(content, row * _CELLS + (_mix(h, 4) % np.uint64(_CELLS)).astype(np.int64), _mix(h, 6))
+    cells = (content >> np.uint64(56)).astype(np.uint8)
     ends = np.arange(rows + 1, dtype=np.int32) * _CELLS
-    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(
-        (content >> np.uint64(56)).astype(np.uint8))])
+    low = np.packbits(cells & 1).view(np.int64)
+    return (pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(cells)]),
+            pa.ListArray.from_arrays(pa.array(ends // 64), pa.array(low)))
+
+
+def _may_be_similar(n: str, bits: str, other_n: str, other_bits: str, percent: int) -> Column:
+    """False only for two sets that differ in more shingles than similar sets of their sizes can."""
+    differ = sum(F.bit_count(F.col(bits)[k].bitwiseXOR(F.col(other_bits)[k]))
+                 for k in range(_CELLS // 64))
+    return (F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent) & \
+        (differ * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent))
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -227,8 +238,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_nodes(h, row, len(text))), pa.array(np.bincount(row, minlength=len(text))
                                                                .astype(np.int64)),
-                 batch.column("doc_id"), text, _sketches(h, row, len(text))],
-                ["node", "n", "doc_id", "text", "sketch"])
+                 batch.column("doc_id"), text, *_sketches(h, row, len(text))],
+                ["node", "n", "doc_id", "text", "sketch", "bits"])
 
     nodes = checkpoint(source.mapInArrow(sizes, f"doc_id {kind}, node long, n long"), "nodes")
     signs = source.mapInArrow(signed, "sig long, node long")
@@ -239,9 +250,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     first = nodes.join(groups.select("node").distinct(), "node", "left_semi") \
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = checkpoint(source.join(first.select("doc_id"), "doc_id", "left_semi")
-                       .mapInArrow(with_text, f"node long, n long, doc_id {kind}, text string, sketch binary")
+                       .mapInArrow(with_text, f"node long, n long, doc_id {kind}, text string, "
+                                              "sketch binary, bits array<long>")
                        .join(first, ["node", "doc_id"], "left_semi")
-                       .dropDuplicates(["node"]).select("node", "n", "text", "sketch"), "texts")
+                       .dropDuplicates(["node"]).select("node", "n", "text", "sketch", "bits"), "texts")
     # the node in most groups is likely the origin of its near copies: the first hub
     fame = groups.groupBy("node").agg(F.count("*").alias("fame"))
     groups = checkpoint(groups.join(fame, "node"), "groups")
@@ -256,7 +268,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         marked = open_.join(labels.withColumnRenamed("id", "node"), "node")
         apart = marked.groupBy("sig").agg(F.min("label").alias("_a"), F.max("label").alias("_z")) \
             .where("_a != _z").select("sig")
-        left = checkpoint(marked.join(apart, "sig"), "open")
+        left = checkpoint(marked.join(apart, "sig").join(texts.select("node", "n", "bits"), "node"),
+                          "open")
         if left.isEmpty():
             break
         # members of the smallest components first: an outsider is settled in one round
@@ -264,11 +277,13 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         rank = F.row_number().over(Window.partitionBy("sig").orderBy("_size", F.desc("fame"), "node"))
         hubs = checkpoint(left.join(sizes_, ["sig", "label"]).withColumn("_rank", rank)
                           .where(F.col("_rank") <= HUBS)
-                          .select("sig", F.col("node").alias("a"), F.col("label").alias("_la")), "hubs")
+                          .select("sig", F.col("node").alias("a"), F.col("label").alias("_la"),
+                                  F.col("n").alias("_na"), F.col("bits").alias("_bits")), "hubs")
         pairs = left.join(hubs, "sig").where("label != _la") \
+            .where(_may_be_similar("n", "bits", "_na", "_bits", percent)) \
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         labels = _merge_labels(labels, checkpoint(_similar_pairs(pairs, texts, width, percent), "edges"))
-        open_ = left.drop("label").join(hubs.select("sig", F.col("a").alias("node")),
+        open_ = left.drop("label", "n", "bits").join(hubs.select("sig", F.col("a").alias("node")),
                                         ["sig", "node"], "left_anti")
     joined = nodes.join(labels.withColumnRenamed("id", "node"), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
