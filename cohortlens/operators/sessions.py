@@ -22,12 +22,20 @@ EVENT_COLUMNS = ["session_id", "seq", "ts", "kind", "key", "ctrl", "meta", "pos"
 PROJECTION_TARGET = 3.2e9
 
 
+def arrival_order() -> Column:
+    """Sort key among copies of an event: the earliest ``received_at``, then the other columns.
+
+    False sorts before true, and NULL last.
+    """
+    order = ["received_at", *[c for c in EVENT_COLUMNS[2:] if c != "received_at"]]
+    return F.struct(*[part for c in order for part in (F.col(c).isNull(), F.col(c))])
+
+
 def dedupe_events(ev: DataFrame) -> DataFrame:
-    """One row per (session_id, seq): the copy with the earliest ``received_at``."""
+    """One row per (session_id, seq): the copy that comes first in ``arrival_order``."""
     cols = [c for c in ev.columns if c not in ("session_id", "seq")]
-    pick = F.min_by(F.struct(*cols), F.struct("received_at", *[c for c in cols
-                                                                if c != "received_at"]))
-    return ev.groupBy("session_id", "seq").agg(pick.alias("e")).select("session_id", "seq", "e.*")
+    return ev.groupBy("session_id", "seq").agg(F.min_by(F.struct(*cols), arrival_order()).alias("e")) \
+        .select("session_id", "seq", "e.*")
 
 
 def session_starts(ev: DataFrame) -> DataFrame:

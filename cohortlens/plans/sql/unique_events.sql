@@ -1,5 +1,5 @@
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY session_id, seq
-    ORDER BY received_at, ts NULLS FIRST, kind NULLS FIRST, key NULLS FIRST, ctrl NULLS FIRST, meta NULLS FIRST,
-             pos NULLS FIRST, text NULLS FIRST) AS rn
+    ORDER BY received_at NULLS LAST, ts NULLS LAST, kind NULLS LAST, key NULLS LAST, ctrl NULLS LAST, meta NULLS LAST,
+             pos NULLS LAST, text NULLS LAST) AS rn
   FROM keystrokes) WHERE rn = 1

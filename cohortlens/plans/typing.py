@@ -76,18 +76,19 @@ def keystroke_validate(spark, data_dir):
     return bad
 
 
-def keystroke_stream_ingest(spark, data_dir, out: str | None = None,
+def keystroke_stream_ingest(spark, data_dir, table: str | None = None,
                             checkpoint: str | None = None):
-    """Stream the raw events, drop redelivered copies and append each event once
-    to the clean event table; a restart resumes from the checkpoint."""
+    """Stream the raw events into the clean event table, one row per event; a restart
+    with the same ``table`` and ``checkpoint`` resumes where the last run stopped."""
     import uuid
 
     from cohortlens.session import shared_dir
+    from cohortlens.sources.upsert import KeyedTable
     from cohortlens.streaming import keystrokes as K
-    run = uuid.uuid4().hex
-    base = shared_dir(spark)
-    out = out or f"{base}/tables/keystrokes_clean/{run}"
-    checkpoint = checkpoint or f"{base}/checkpoints/keystrokes_clean/{run}"
+    key = ["session_id", "seq"]
+    target = KeyedTable.in_shared_dir(spark, "keystrokes_clean", key) if table is None \
+        else KeyedTable(spark, table, key)
+    checkpoint = checkpoint or f"{shared_dir(spark)}/checkpoints/keystrokes_clean/{uuid.uuid4().hex}"
     stream = K.read_event_stream(spark, f"{data_dir.rstrip('/')}/keystrokes.parquet*",
                                  base_path=data_dir)
-    return K.run_to_table(K.dedupe_stream(stream), out, checkpoint)
+    return K.ingest_events(stream, target, checkpoint)

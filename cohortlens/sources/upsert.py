@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -97,3 +97,22 @@ class KeyedTable:
             .withColumn("version", F.col("_ord") + F.lit(base)).drop("_ord", "_keep")
         changed.write.mode("append").partitionBy("version").parquet(self.path)
         return len(batches)
+
+    def merge_first(self, incoming: DataFrame, order: Column) -> None:
+        """Upsert ``incoming`` so that each key keeps the row that sorts first in ``order``.
+
+        The result does not depend on how rows are cut into merges, and merging rows
+        again writes nothing. Stored rows are read only for the keys that come in.
+        """
+        cols = [c for c in incoming.columns if c not in self.key]
+        rows, stored, version = incoming.withColumn("_new", F.lit(1)), self._stored(), 1
+        if stored is not None:
+            version += self.latest_version()
+            keys = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in self.key])
+            same = [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in self.key]
+            rows = rows.unionByName(stored.join(keys, same, "left_semi").drop("version")
+                                    .withColumn("_new", F.lit(0)))
+        first = F.min_by(F.struct(*cols, "_new"), F.struct(order, "_new"))
+        rows.groupBy(*self.key).agg(first.alias("_r")).select(*self.key, "_r.*") \
+            .where("_new = 1").drop("_new").withColumn("version", F.lit(version)) \
+            .write.mode("append").partitionBy("version").parquet(self.path)

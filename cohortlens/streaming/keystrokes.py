@@ -1,21 +1,19 @@
 """Streaming ingest and per-session metrics of raw key events.
 
-Both jobs read a stream with a fixed schema, keep their state in Spark's state
-store and write through the exactly-once file sink, so a job stopped at any
-point resumes from its checkpoint without losing or repeating output.
+Both jobs read a stream with a fixed schema. One stopped at any point resumes from
+its checkpoint without losing or repeating output: a merge that runs twice writes
+nothing the second time, and the metrics go through the exactly-once file sink.
 
-* ``dedupe_stream`` drops redelivered copies of an event. State is kept per
-  (session, block of 1024 sequence numbers), which bounds the work of one
-  group even when one session carries a large share of all events. Within a
-  micro-batch the copy with the earliest ``received_at`` wins; a group's state
-  expires once the watermark on ``received_at`` is an hour (the longest gap
-  between copies) past its last arrival.
+* ``ingest_events`` merges every micro-batch into a keyed table with one row per
+  event. Of the copies of an event the earliest stays, in whatever order and
+  micro-batch they come, so no watermark is needed and no event is ever too late.
 
 * ``session_metrics_stream`` buffers each session's events until the
   watermark on ``ts`` passes the end of its 60-second window, then emits one
   final row. Events are pruned on arrival once they fall after the current
-  window end, because a start can only move earlier. A closed marker is kept
-  for a retention period so that later events cannot reopen a session.
+  window end, because a start can only move earlier. Of a final session only a
+  mark stays in the state, so later events never open it again; a session without
+  an input event yet keeps its events until one comes.
 """
 
 from __future__ import annotations
@@ -33,14 +31,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.operators import sessions as S
 from cohortlens.sources.tables import SCHEMAS
+from cohortlens.sources.upsert import KeyedTable
 
 # The per-group state functions below run in Python workers; ship them by value
 # so that workers need only pandas and PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVENT_SCHEMA = SCHEMAS["keystrokes"]
-SEQ_BLOCK = 1024
-ORDER = ["received_at", "ts", "kind", "key", "ctrl", "meta", "pos", "text"]
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
@@ -59,52 +56,21 @@ def read_event_stream(spark: SparkSession, path: str, files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _to_ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+def _to_us(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
 
 
-def _expire_at(state: GroupState, ms: int) -> None:
-    """Set an event-time timeout, no earlier than just after the current watermark."""
-    state.setTimeoutTimestamp(max(int(ms), state.getCurrentWatermarkMs() + 1))
+def ingest_events(events: DataFrame, table: KeyedTable, checkpoint: str,
+                  available_now: bool = True) -> DataFrame:
+    """Merge a stream of events into ``table``, one row per (session_id, seq), and read it."""
+    def merge(batch: DataFrame, _: int) -> None:
+        table.merge_first(batch, S.arrival_order())
 
-
-def _dedupe_group(key, frames: Iterator[pd.DataFrame], state: GroupState,
-                  gap_ms: int) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in EVENT_SCHEMA.fields]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen: set[int] = set()
-    last = 0
-    if state.exists:
-        seen_list, last = state.get
-        seen = set(seen_list)
-    batch = pd.concat(list(frames), ignore_index=True)
-    if batch.empty:
-        return
-    batch = batch.sort_values(ORDER, kind="stable", na_position="first")
-    batch = batch.drop_duplicates(subset=["seq"], keep="first")
-    fresh = batch[~batch["seq"].isin(seen)]
-    last = max(last, _to_ms(batch["received_at"].max()))
-    state.update((sorted(seen | set(int(s) for s in fresh["seq"])), last))
-    _expire_at(state, last + gap_ms)
-    if not fresh.empty:
-        yield fresh[cols]
-
-
-def dedupe_stream(events: DataFrame, max_gap: str = "1 hour", gap_ms: int = 3_600_000
-                  ) -> DataFrame:
-    """One row per (session_id, seq): redelivered copies are dropped."""
-    state_schema = T.StructType([T.StructField("seen", T.ArrayType(T.LongType())),
-                                 T.StructField("last", T.LongType())])
-    keyed = events.withWatermark("received_at", max_gap) \
-        .withColumn("_block", F.floor(F.col("seq") / SEQ_BLOCK))
-
-    def fn(key, frames, state):
-        return _dedupe_group(key, frames, state, gap_ms)
-
-    return keyed.groupBy("session_id", "_block").applyInPandasWithState(
-        fn, EVENT_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    q = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    (q.trigger(availableNow=True) if available_now else q).start().awaitTermination()
+    if not table.latest_version():
+        return events.sparkSession.createDataFrame([], events.schema)
+    return table.current().select(events.columns)
 
 
 def run_to_table(stream: DataFrame, path: str, checkpoint: str,
@@ -120,7 +86,7 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str,
 
 METRIC_STATE = T.StructType([
     T.StructField("events", T.StringType()),
-    T.StructField("start_ms", T.LongType()),
+    T.StructField("start_us", T.LongType()),
     T.StructField("closed", T.BooleanType()),
 ])
 
@@ -133,54 +99,47 @@ FINAL_SCHEMA = T.StructType([
 ])
 
 
-def _session_group(key, frames: Iterator[pd.DataFrame], state: GroupState, duration_ms: int,
-                   retention_ms: int) -> Iterator[pd.DataFrame]:
-    session_id = int(key[0])
+def _session_group(key, frames: Iterator[pd.DataFrame], state: GroupState,
+                   duration_us: int) -> Iterator[pd.DataFrame]:
     events, start, closed = [], None, False
     if state.exists:
         raw, start, closed = state.get
         events = json.loads(raw) if raw else []
     if state.hasTimedOut:
-        if closed or start is None:
-            state.remove()
-            return
-        yield _final_row(session_id, events, start, duration_ms)
+        yield _final_row(int(key[0]), events, start, duration_us)
         state.update(("", start, True))
-        _expire_at(state, start + duration_ms + retention_ms)
         return
     if closed:
         return
     for pdf in frames:
         for r in pdf.itertuples(index=False):
-            events.append([int(r.seq), _to_ms(r.ts), _to_ms(r.received_at), r.kind,
+            events.append([int(r.seq), _to_us(r.ts), _to_us(r.received_at), r.kind,
                            bool(r.counted), bool(r.is_error),
                            None if pd.isna(r.text) else r.text])
     inputs = [e[1] for e in events if e[3] == "input"]
-    if inputs:
-        start = min(inputs) if start is None else min(start, min(inputs))
-        end = start + duration_ms
-        events = [e for e in events if e[1] < end]
-        state.update((json.dumps(events), start, False))
-        _expire_at(state, end)
-    else:
+    if not inputs:
         state.update((json.dumps(events), None, False))
-        last = max(e[1] for e in events)
-        _expire_at(state, last + retention_ms)
+        return
+    start = min(inputs) if start is None else min(start, min(inputs))
+    end = start + duration_us
+    state.update((json.dumps([e for e in events if e[1] < end]), start, False))
+    # whole milliseconds, rounded up, and never before the current watermark
+    state.setTimeoutTimestamp(max(-(-end // 1000), state.getCurrentWatermarkMs() + 1))
 
 
-def _final_row(session_id, events, start, duration_ms) -> pd.DataFrame:
+def _final_row(session_id, events, start, duration_us) -> pd.DataFrame:
     best: dict[int, list] = {}
     for e in events:
         cur = best.get(e[0])
         if cur is None or e[2] < cur[2]:
             best[e[0]] = e
-    kept = [e for e in best.values() if e[1] < start + duration_ms]
+    kept = [e for e in best.values() if e[1] < start + duration_us]
     counted = [e for e in kept if e[4]]
     texts = sorted((e for e in kept if e[3] == "input"), key=lambda e: e[0])
     final = texts[-1][6] if texts else None
     return pd.DataFrame({
         "session_id": [session_id],
-        "start_ts": [pd.Timestamp(start, unit="ms")],
+        "start_ts": [pd.Timestamp(start, unit="us")],
         "keystrokes": [len(counted)],
         "errors": [sum(1 for e in counted if e[5])],
         "final_text": [final],
@@ -188,7 +147,7 @@ def _final_row(session_id, events, start, duration_ms) -> pd.DataFrame:
 
 
 def session_metrics_stream(events: DataFrame, prompts: DataFrame, delay: str = "2 hours",
-                           duration_s: int = 60, retention_ms: int = 7_200_000) -> DataFrame:
+                           duration_s: int = 60) -> DataFrame:
     """Final per-session metrics, one row per session once its window has closed.
 
     ``prompts`` is a static ``(session_id, prompt)`` table; events of sessions
@@ -204,7 +163,7 @@ def session_metrics_stream(events: DataFrame, prompts: DataFrame, delay: str = "
                            F.coalesce(counted & wrong_key, F.lit(False)).alias("is_error"))
 
     def fn(key, frames, state):
-        return _session_group(key, frames, state, duration_s * 1000, retention_ms)
+        return _session_group(key, frames, state, duration_s * 1_000_000)
 
     finals = tagged.groupBy("session_id").applyInPandasWithState(
         fn, FINAL_SCHEMA, METRIC_STATE, "append", GroupStateTimeout.EventTimeTimeout)

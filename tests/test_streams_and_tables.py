@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import sessions
@@ -14,32 +16,43 @@ from cohortlens.sources.upsert import KeyedTable
 from cohortlens.streaming import keystrokes as K
 
 
-def _split_source(spark, data_dir, folder, parts=2):
-    """Write the stored events as ``parts`` files in arrival order."""
-    ev = read_table(spark, data_dir, "keystrokes").withColumn("_r", F.monotonically_increasing_id())
-    n = ev.count()
+@pytest.mark.parametrize("parts", [1, 3, 10])
+def test_ingest_equals_batch_however_the_stream_is_cut(spark, odd, parts):
+    # received_at does not rise along this table, so later files bring earlier copies
+    work = tempfile.mkdtemp(prefix="cohortlens-stream-")
+    events = read_table(spark, odd, "keystrokes").select(*K.EVENT_SCHEMA.names).collect()
+    table = KeyedTable(spark, f"{work}/out", ["session_id", "seq"])
     for p in range(parts):
-        lo, hi = n * p // parts, n * (p + 1) // parts
-        chunk = ev.orderBy("_r").limit(hi).subtract(ev.orderBy("_r").limit(lo)) if p else \
-            ev.orderBy("_r").limit(hi)
-        chunk.drop("_r").coalesce(1).write.parquet(f"{folder}/src/part={p}")
+        chunk = events[len(events) * p // parts:len(events) * (p + 1) // parts]
+        spark.createDataFrame(chunk, K.EVENT_SCHEMA) \
+            .coalesce(1).write.parquet(f"{work}/src/part={p}")
+        if p in (0, parts - 1):  # the second run restarts from the checkpoint
+            stream = K.read_event_stream(spark, f"{work}/src/*/*.parquet", files_per_trigger=1,
+                                         base_path=f"{work}/src").select(*K.EVENT_SCHEMA.names)
+            out = K.ingest_events(stream, table, f"{work}/ck")
+    batch = sessions.dedupe_events(read_table(spark, odd, "keystrokes")).select(out.columns)
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, batch.collect()))
 
 
-def test_dedupe_stream_equals_batch_after_restart(spark, sf001):
-    # The stored events are in arrival order, as a live stream delivers them.
+def test_finished_session_stays_closed(spark):
+    # Invented events: one typing test, and the same session typing again three hours later.
     work = tempfile.mkdtemp(prefix="cohortlens-stream-")
-    _split_source(spark, sf001, work)
-    src = f"{work}/src"
-    cols = [f.name for f in K.EVENT_SCHEMA.fields]
-    first = K.read_event_stream(spark, f"{src}/part=0/*.parquet", base_path=src).select(*cols)
-    K.run_to_table(K.dedupe_stream(first), f"{work}/out", f"{work}/ck")
-    # Restart with the same checkpoint over the whole folder: nothing is lost or repeated.
-    both = K.read_event_stream(spark, f"{src}/*/*.parquet", base_path=src).select(*cols)
-    out = K.run_to_table(K.dedupe_stream(both), f"{work}/out", f"{work}/ck")
-    batch = sessions.dedupe_events(read_table(spark, sf001, "keystrokes")).select(*cols)
-    assert out.count() == batch.count()
-    assert out.select("session_id", "seq").distinct().count() == out.count()
-    assert out.select("session_id", "seq").exceptAll(batch.select("session_id", "seq")).count() == 0
+    start = datetime(2024, 1, 1, 12)
+    event = lambda session, seq, hours, kind="input", key=None: (
+        session, seq, start + timedelta(hours=hours), kind, key, False, False, 0, "a",
+        start + timedelta(hours=hours))
+    steps = [[event(1, 0, -5, "keydown", "a")], [event(2, 0, -0.5)], [event(1, 1, 0)],
+             [event(2, 1, 2.5)], [event(1, 2, 3)], [event(2, 2, 9)], [event(1, 3, 9.5)],
+             [event(2, 3, 20)]]
+    prompts = spark.createDataFrame([(1, "a")], "session_id long, prompt string")
+    for p, rows in enumerate(steps):
+        spark.createDataFrame(rows, K.EVENT_SCHEMA).coalesce(1).write.parquet(f"{work}/src/part={p}")
+        if p in (3, len(steps) - 1):
+            stream = K.read_event_stream(spark, f"{work}/src/*/*.parquet", files_per_trigger=1,
+                                         base_path=f"{work}/src").select(*K.EVENT_SCHEMA.names)
+            out = K.run_to_table(K.session_metrics_stream(stream, prompts), f"{work}/out", f"{work}/ck")
+    assert [(r["session_id"], r["cpm"], r["keystrokes"], r["errors"]) for r in out.collect()] == \
+        [(1, 1, 1, 0)]
 
 
 def test_session_stream_equals_batch(spark, sf001):
