@@ -104,7 +104,9 @@ def _scaled_points(spark, data_dir):
 
 def umap_graph(spark, data_dir, k: int = 15):
     from cohortlens.operators.umap import fuzzy_graph
-    return fuzzy_graph(_scaled_points(spark, data_dir), k)
+    from cohortlens.session import checkpoint
+    # written once: points computed twice could differ in the last digit and not meet again
+    return fuzzy_graph(checkpoint(_scaled_points(spark, data_dir), "umap"), k)
 
 
 def _pca_init(points):
