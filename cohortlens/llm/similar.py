@@ -14,7 +14,7 @@ m comparisons, not m squared.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import exp
 
@@ -31,6 +31,7 @@ from cohortlens.session import checkpoint
 
 HUBS = 512  # members of a group compared with all others in one round
 _CELLS = 256  # of a sketch
+_PLANES = 4  # bits of each cell that a join compares
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,22 +136,25 @@ def _nodes(h: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 def _sketches(h: np.ndarray, row: np.ndarray, rows: int) -> tuple[pa.Array, pa.Array]:
     """A byte for each of ``_CELLS`` parts of the shingle domain: what the set holds there.
 
-    Two sets differ in at least as many shingles as their sketches do in bytes. The lowest
-    bits of the bytes come second, packed into longs that a join condition can compare.
+    Two sets differ in at least as many shingles as their sketches do in bytes. The ``_PLANES``
+    lowest bits of the bytes come second, each packed into longs that a join condition can compare.
     """
     content = np.zeros(rows * _CELLS, np.uint64)
     np.add.at(content, row * _CELLS + (_mix(h, 4) % np.uint64(_CELLS)).astype(np.int64), _mix(h, 6))
     cells = (content >> np.uint64(56)).astype(np.uint8)
     ends = np.arange(rows + 1, dtype=np.int32) * _CELLS
-    low = np.packbits(cells & 1).view(np.int64)
+    planes = np.arange(_PLANES, dtype=np.uint8)[:, None]
+    low = np.packbits(cells.reshape(rows, 1, _CELLS) >> planes & 1).view(np.int64)
     return (pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(cells)]),
-            pa.ListArray.from_arrays(pa.array(ends // 64), pa.array(low)))
+            pa.ListArray.from_arrays(pa.array(ends // 64 * _PLANES), pa.array(low)))
 
 
 def _may_be_similar(n: str, bits: str, other_n: str, other_bits: str, percent: int) -> Column:
     """False only for two sets that differ in more shingles than similar sets of their sizes can."""
-    differ = sum(F.bit_count(F.col(bits)[k].bitwiseXOR(F.col(other_bits)[k]))
-                 for k in range(_CELLS // 64))
+    words = _CELLS // 64
+    planes = [[F.col(bits)[at].bitwiseXOR(F.col(other_bits)[at]) for at in range(k, words * _PLANES, words)]
+              for k in range(words)]
+    differ = sum(F.bit_count(reduce(Column.bitwiseOR, same)) for same in planes)
     return (F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent) & \
         (differ * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent))
 
