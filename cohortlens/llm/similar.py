@@ -220,21 +220,17 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     kind = documents.schema["doc_id"].dataType.simpleString()
     source = documents.select("doc_id", "text")
 
-    def sizes(batches):
+    def signed(batches):
         for batch, text in text_slices(batches):
             h, row = shingles(text, width)
             n = np.bincount(row, minlength=len(text))
+            found, owner = signatures(h, row, len(text), percent)
+            ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(text)))].astype(np.int32)
+            sigs = pa.array(found[np.argsort(owner, kind="stable")].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(_nodes(h, row, len(text)), mask=n == 0),
-                 pa.array(n.astype(np.int64))], ["doc_id", "node", "n"])
-
-    def signed(batches):
-        for _, text in text_slices(batches):
-            h, row = shingles(text, width)
-            found, owner = signatures(h, row, len(text), percent)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)),
-                                              pa.array(_nodes(h, row, len(text))[owner])],
-                                             ["sig", "node"])
+                 pa.array(n.astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), sigs)],
+                ["doc_id", "node", "n", "sigs"])
 
     def with_text(batches):
         for batch, text in text_slices(batches):
@@ -245,8 +241,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                  batch.column("doc_id"), text, *_sketches(h, row, len(text))],
                 ["node", "n", "doc_id", "text", "sketch", "bits"])
 
-    nodes = checkpoint(source.mapInArrow(sizes, f"doc_id {kind}, node long, n long"), "nodes")
-    signs = source.mapInArrow(signed, "sig long, node long")
+    signed_sets = checkpoint(source.mapInArrow(
+        signed, f"doc_id {kind}, node long, n long, sigs array<long>"), "nodes")
+    nodes = signed_sets.drop("sigs")
+    signs = signed_sets.select(F.explode("sigs").alias("sig"), "node")
     shared = signs.groupBy("sig").agg(F.min("node").alias("_a"), F.max("node").alias("_z")) \
         .where("_a != _z").select("sig")
     groups = checkpoint(signs.join(shared, "sig").distinct(), "groups")
