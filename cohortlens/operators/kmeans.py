@@ -8,6 +8,7 @@ k new centres returns to the Spark driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,17 +56,16 @@ class KMeansResult:
     rounds: int
 
 
-def lloyd(df: DataFrame, cols: list[str], init, max_rounds: int = 300) -> KMeansResult:
+def lloyd(df: DataFrame, cols: list[str], init) -> KMeansResult:
     """Lloyd rounds from given centres until no assignment changes.
 
-    A centre that loses all its rows stays where it is. Raises if the round
-    cap is reached, rather than returning an unconverged answer.
+    A centre that loses all its rows stays where it is.
     """
     data = df.select(*cols).persist()
     try:
         centres = [list(map(float, c)) for c in init]
         prev = None
-        for rnd in range(1, max_rounds + 1):
+        for rnd in count(1):
             cur = nearest(cols, centres)
             frame = data.withColumn("_a", cur)
             aggs = [F.count("*").alias("n"), F.sum("_a.d2").alias("inertia")]
@@ -86,7 +86,6 @@ def lloyd(df: DataFrame, cols: list[str], init, max_rounds: int = 300) -> KMeans
                                     tuple(float(rows[i]["inertia"]) if i in rows else 0.0
                                           for i in range(len(centres))), rnd)
             prev, centres = centres, new
-        raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")
     finally:
         data.unpersist()
 

@@ -94,15 +94,14 @@ def grid_pairs(queries: DataFrame, points: DataFrame, s: float, dims: list[int],
     return pairs.withColumnRenamed("q_id", "qid").withColumnRenamed("p_id", "pid")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
-                         ) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)``: label is the smallest vertex id of the component.
 
-    ``edges`` holds ``(src, dst)`` in both directions. Raises if the round cap
-    is reached instead of returning partial labels.
+    ``edges`` holds ``(src, dst)`` in both directions. Labels only
+    fall, so the rounds end by themselves.
     """
     labels = checkpoint(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         nbr = edges.join(labels.withColumnRenamed("id", "dst"), "dst") \
             .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("nl"))
         step = labels.join(nbr, "id", "left") \
@@ -115,4 +114,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped.select("id", "label")
         if jumped.where("changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

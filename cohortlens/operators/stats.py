@@ -8,6 +8,8 @@ for very large groups.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +89,20 @@ def describe_text_columns(df: DataFrame, columns: list[str] | None = None) -> Da
                       F.col("t.value").alias("top"), F.col("t.count").cast("long").alias("freq"))
 
 
+def describe_numeric_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of every named numeric column."""
+    v = F.col("value")
+    long = unpivot_columns(df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns]), columns)
+    summary = exact_percentiles(
+        long, ["column"], "value", [0.25, 0.5, 0.75], ["q25", "median", "q75"],
+        (F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+         F.max(v).alias("max")))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(summary, "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
+        "q25", "median", "q75", "max")
+
+
 def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key."""
     r = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
@@ -95,6 +111,20 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "i
     return left.join(r, cond, how).drop(*[f"_key_{k}" for k in keys])
 
 
+def _counted(value: str, n: Column) -> Column:
+    return F.struct(F.col(value).cast("double").alias("v"), n.cast("long").alias("n"))
+
+
+def _value_at(counted: Column, below: Column, rank: Column) -> Column:
+    """The value at a zero-based rank, from sorted ``(v, n)`` pairs with ``below`` values before."""
+    state = lambda seen, x: F.struct(seen.cast("long").alias("seen"), x.cast("double").alias("x"))
+    return F.aggregate(
+        counted, state(below, F.lit(None)),
+        lambda acc, e: state(acc.seen + e.n,
+                             F.when(acc.x.isNull() & (acc.seen + e.n > rank), e.v).otherwise(acc.x)),
+        lambda acc: acc.x)
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                       names: list[str], extra: tuple[Column, ...] = (),
                       accuracy: int = 10000) -> DataFrame:
@@ -106,11 +136,11 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     1. A sketch (``percentile_approx``, rank error at most ``n / accuracy``)
        gives values just below and above each wanted rank.
     2. A second pass counts the values under the lower one and gathers only
-       the values between the two (about ``10 n / accuracy`` per probability),
-       plus the nearest value on either side.
-    3. The two order statistics around the rank are read from the sorted
-       bracket by position. A bracket that misses them fails the query rather
-       than returning an approximate value.
+       the distinct values between the two with their counts, plus the nearest
+       value on either side. Equal values are counted before the shuffle.
+    3. The two order statistics around the rank are read from the running
+       counts. A bracket that misses them fails the query rather than
+       returning an approximate value.
 
     Groups that grow with the data (a feature across all samples) therefore
     cost a sketch and a thin slice each, where ``percentile`` would hold every
@@ -121,15 +151,19 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     cuts = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
     sketch = df.groupBy(*keys).agg(F.count(v).alias("n"), *extra,
                                    F.percentile_approx(v, cuts, accuracy).alias("_b"))
-    aggs = []
-    for i in range(len(probs)):
-        lo, hi = F.col("_b")[i], F.col("_b")[len(probs) + i]
-        aggs.append(F.count_if(v < lo).alias(f"_c{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_w{i}"))
-        aggs.append(F.max(F.when(v < lo, v)).alias(f"_l{i}"))
-        aggs.append(F.min(F.when(v > hi, v)).alias(f"_h{i}"))
+    spans = [(F.col("_b")[i], F.col("_b")[len(probs) + i]) for i in range(len(probs))]
+    inside = [(v >= lo) & (v <= hi) for lo, hi in spans]
+    counts, slices = [F.count("*").alias("_m")], []
+    for i, (lo, hi) in enumerate(spans):
+        counts += [F.count_if(v < lo).alias(f"_c{i}"), F.min(inside[i]).alias(f"_i{i}"),
+                   F.max(F.when(v < lo, v)).alias(f"_l{i}"), F.min(F.when(v > hi, v)).alias(f"_h{i}")]
+        slices += [F.sum(f"_c{i}").alias(f"_c{i}"), F.max(f"_l{i}").alias(f"_l{i}"),
+                   F.min(f"_h{i}").alias(f"_h{i}"),
+                   F.array_sort(F.collect_list(F.when(F.col(f"_i{i}"), _counted("_x", F.col("_m")))))
+                   .alias(f"_w{i}")]
     sliced = _join_keys(df.where(v.isNotNull()), sketch.select(*keys, "_b"), keys) \
-        .groupBy(*keys).agg(*aggs)
+        .groupBy(*keys, F.when(reduce(Column.__or__, inside), v).alias("_x")).agg(*counts) \
+        .groupBy(*keys).agg(*slices)
     out = _join_keys(sketch, sliced, keys, "left")
     n = F.col("n")
     cols = []
@@ -138,16 +172,13 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
         k0, k1 = F.floor(pos), F.ceil(pos)
         # The sketch's own rank convention can sit one rank off p * (n - 1), so
         # the nearest values just outside the bracket are added to it.
-        none = F.array().cast("array<double>")
-        w = F.concat(F.when(F.col(f"_l{i}").isNotNull(), F.array(f"_l{i}")).otherwise(none),
-                     F.col(f"_w{i}"),
-                     F.when(F.col(f"_h{i}").isNotNull(), F.array(f"_h{i}")).otherwise(none))
+        w = F.filter(F.concat(F.array(_counted(f"_l{i}", F.lit(1))), f"_w{i}",
+                              F.array(_counted(f"_h{i}", F.lit(1)))), lambda e: e.v.isNotNull())
         below = F.col(f"_c{i}") - F.when(F.col(f"_l{i}").isNotNull(), 1).otherwise(0)
-        x0 = F.try_element_at(w, (k0 - below + 1).cast("int"))
-        x1 = F.try_element_at(w, (k1 - below + 1).cast("int"))
-        inside = (k0 >= below) & (k1 - below < F.size(w))
+        x0, x1 = _value_at(w, below, k0), _value_at(w, below, k1)
         picked = F.when(k1 == k0, x0).otherwise((k1 - pos) * x0 + (pos - k0) * x1)
-        cols.append(F.when(n == 0, F.lit(None).cast("double")).when(inside, picked).otherwise(
+        found = (k0 >= below) & x1.isNotNull()
+        cols.append(F.when(n == 0, F.lit(None).cast("double")).when(found, picked).otherwise(
             F.raise_error(F.lit(f"percentile {p}: the sketch bracket missed the rank"))
             .cast("double")).alias(name))
     return out.select(*keys, "n", *[e for e in sketch.columns if e not in (*keys, "n", "_b")],

@@ -178,6 +178,10 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
     dims = grid_dims(live.select("v"), d)
     tmp_base = 4 * n
     nlive = live.count()
+    # Of each cluster, the largest (h, k1, k2) of the merges in it. Merges are ordered by it and by
+    # size, so a parent follows its children even where rounding makes its own height smaller.
+    top = "struct<h: double, k1: bigint, k2: bigint>"
+    live = live.withColumn("top", F.lit(None).cast(top))
     rnd = 0
     rounds = []
     # Centroids are convex combinations of points, so the first extent bounds all rounds.
@@ -195,9 +199,11 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
             .select(F.col("a.cid").alias("ca"), F.col("a.nid").alias("cb"), F.col("a.h").alias("h"),
                     F.col("a.k1").alias("k1"), F.col("a.k2").alias("k2"))
         la = live.select(F.col("cid").alias("ca"), F.col("low").alias("la"),
-                         F.col("size").alias("sa"), F.col("v").alias("va"))
+                         F.col("size").alias("sa"), F.col("v").alias("va"),
+                         F.col("top").alias("ta"))
         lb = live.select(F.col("cid").alias("cb"), F.col("low").alias("lb"),
-                         F.col("size").alias("sb"), F.col("v").alias("vb"))
+                         F.col("size").alias("sb"), F.col("v").alias("vb"),
+                         F.col("top").alias("tb"))
         pairs = pairs.join(la, "ca").join(lb, "cb")
         a_first = F.col("la") < F.col("lb")
         tmp = F.lit(tmp_base + (rnd << 50)) + F.monotonically_increasing_id()
@@ -205,35 +211,40 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
             tmp.alias("cid"),
             F.when(a_first, F.col("ca")).otherwise(F.col("cb")).alias("left"),
             F.when(a_first, F.col("cb")).otherwise(F.col("ca")).alias("right"),
-            "h", "k1", "k2", F.least("la", "lb").alias("low"),
+            F.greatest(F.struct("h", "k1", "k2").cast(top), "ta", "tb").alias("top"),
+            F.least("la", "lb").alias("low"),
             (F.col("sa") + F.col("sb")).alias("size"),
             F.zip_with("va", "vb", lambda x, y: (x * F.col("sa") + y * F.col("sb")) /
                        (F.col("sa") + F.col("sb"))).alias("v")))
         m = merged.count()
         if m == 0:
             raise RuntimeError("no reciprocal pair found; the neighbour search is inconsistent")
-        rounds.append(merged.select("cid", "left", "right", "h", "size", "k1", "k2"))
+        rounds.append(merged.select("cid", "left", "right", "size", "top.*"))
         gone = merged.select(F.col("left").alias("cid")).unionByName(
             merged.select(F.col("right").alias("cid")))
         live = checkpoint(live.join(gone, "cid", "left_anti")
-                          .unionByName(merged.select("cid", "low", "size", "v")))
+                          .unionByName(merged.select("cid", "low", "size", "v", "top")))
         nlive -= m
         q = nn.agg(F.percentile_approx("h", 0.75).alias("q")).first()["q"]
         s0 = q if q and q > 0 else s0
     if nlive > 1:
-        rest = [(r["cid"], r["low"], r["size"], list(r["v"])) for r in live.collect()]
-        local = greedy_ward(rest)
+        rest = live.collect()
+        tops = {r["cid"]: tuple(r["top"] or ()) for r in rest}
+        local = greedy_ward([(r["cid"], r["low"], r["size"], list(r["v"])) for r in rest])
         base = tmp_base + ((rnd + 1) << 50)
         resolve = lambda c: base + c[1] if isinstance(c, tuple) else c
-        rows = [(base + i, resolve(l), resolve(r), h, sz, k1, k2)
-                for i, (l, r, h, sz, k1, k2) in enumerate(local)]
+        rows = []
+        for i, (left, right, h, size, k1, k2) in enumerate(local):
+            left, right = resolve(left), resolve(right)
+            tops[base + i] = max((h, k1, k2), tops[left], tops[right])
+            rows.append((base + i, left, right, size, *tops[base + i]))
         rounds.append(spark.createDataFrame(
-            rows, "cid bigint, left bigint, right bigint, h double, size bigint, k1 bigint, "
+            rows, "cid bigint, left bigint, right bigint, size bigint, h double, k1 bigint, "
                   "k2 bigint"))
     allm = rounds[0]
     for r in rounds[1:]:
         allm = allm.unionByName(r)
-    ordered = checkpoint(dense_index(allm, ["h", "k1", "k2"], "rank"))
+    ordered = checkpoint(dense_index(allm, ["h", "k1", "k2", "size"], "rank"))
     child = ordered.select(F.col("cid").alias("child"),
                            (F.lit(n + z) + F.col("rank")).alias("fid"))
     out = ordered.join(child.withColumnRenamed("child", "left").withColumnRenamed("fid", "lf"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import parse_decimal
@@ -176,6 +176,46 @@ def describe_metadata(spark, data_dir):
     return stats.describe_text_columns(_meta(spark, data_dir))
 
 
+def describe_numeric_metadata(spark, data_dir):
+    """Summary of the metadata fields that hold numbers once typed."""
+    typed = ingest_specimens(_meta(spark, data_dir))
+    return stats.describe_numeric_columns(typed, [c for c, t in typed.dtypes if t == "double"])
+
+
+def unknown_sample_ids(spark, data_dir):
+    """Sample ids that only the measurements or only the metadata hold."""
+    measured = _raw(spark, data_dir).where("sample_id is not null").select("sample_id").distinct()
+    described = _meta(spark, data_dir).where("sample_id is not null").groupBy("sample_id") \
+        .agg(F.min("cancer_type").alias("cancer_type"))
+    return measured.withColumn("_m", F.lit(True)) \
+        .join(described.withColumn("_d", F.lit(True)), "sample_id", "full") \
+        .where("_m is null or _d is null") \
+        .select("sample_id", F.when(F.col("_m").isNull(), "expression_values").otherwise("specimens")
+                .alias("missing_from"), "cancer_type")
+
+
+def cohort_mortality(spark, data_dir):
+    """Prevalence and mortality of every cohort, counted by patient, with their ranks."""
+    dead, alive = F.col("vital_status") == "Dead", F.col("vital_status") == "Alive"
+    patients = _meta(spark, data_dir).where("cancer_type is not null") \
+        .groupBy("cancer_type", "patient_id") \
+        .agg(F.coalesce(F.max(dead), F.lit(False)).alias("dead"),
+             F.coalesce(F.max(alive), F.lit(False)).alias("alive"))
+    counts = patients.groupBy("cancer_type").agg(
+        F.count("*").alias("patients"), F.count_if("dead").alias("dead"),
+        F.count_if(F.col("alive") & ~F.col("dead")).alias("alive"))
+    names = read_table(spark, data_dir, "cohorts").groupBy("cancer_type") \
+        .agg(F.min("cancer_type_full").alias("cancer_type_full"))
+    # one row per cohort from here on
+    rank = lambda c: F.row_number().over(Window.orderBy(F.desc_nulls_last(c), "cancer_type"))
+    return counts.join(names, "cancer_type", "left") \
+        .withColumn("prevalence", F.col("patients") / F.sum("patients").over(Window.partitionBy())) \
+        .withColumn("mortality", F.try_divide("dead", F.col("dead") + F.col("alive"))) \
+        .select("cancer_type", "cancer_type_full", "patients", "dead", "alive", "prevalence",
+                "mortality", rank("prevalence").alias("prevalence_rank"),
+                rank("mortality").alias("mortality_rank"))
+
+
 def feature_variance(spark, data_dir):
     return stats.feature_summary(_cells(spark, data_dir), "variance")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import sessions as S
@@ -36,6 +37,17 @@ def keystroke_error_rate(spark, data_dir, duration_s: int = 60):
                       S.rate(e, k).alias("rate"))
 
 
+def keystroke_confusions(spark, data_dir, duration_s: int = 60):
+    """How often each character was typed where the prompt expects each other one."""
+    prompts = _prompts(spark, data_dir).groupBy("session_id").agg(F.min("prompt").alias("prompt"))
+    typed = S.clip_sessions(S.dedupe_events(_events(spark, data_dir)), duration_s) \
+        .where(S.counted_keystroke() & F.col("pos").isNotNull()).join(prompts, "session_id")
+    expected = F.when(F.col("pos") >= 0, F.substring("prompt", F.col("pos") + 1, F.lit(1)))
+    pairs = typed.groupBy(F.coalesce(expected, F.lit("")).alias("expected"), F.col("key").alias("typed")) \
+        .agg(F.count("*").alias("n"))
+    return pairs.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("expected")))
+
+
 def text_mismatch_rate(spark, data_dir, duration_s: int = 60):
     m = S.session_metrics(_events(spark, data_dir), _prompts(spark, data_dir), duration_s)
     return m.select("session_id", "length", "wrong",

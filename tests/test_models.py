@@ -109,6 +109,16 @@ def test_ward_matches_greedy(spark, sf0001, finish):
     assert all(a <= b + 1e-12 for a, b in zip(heights, heights[1:]))
 
 
+@pytest.mark.parametrize("finish", [256, 1])
+def test_ward_makes_children_before_parents(spark, finish):
+    # the second merge's height is rounded to slightly less than the first one's
+    points = spark.createDataFrame([(0, 0.1, 0.0, 0.0), (1, 0.0, 0.1, 0.0), (2, 0.0, 0.0, 0.1)],
+                                   "id long, x double, y double, z double")
+    first, last = sorted(tuple(r) for r in
+                         ward.ward_linkage(points, ["x", "y", "z"], local_finish=finish).collect())
+    assert first[:3] == (0, 0, 1) and last[:3] == (1, 3, 2) and last[3] >= first[3]
+
+
 def test_tree_layout_matches_recursion(spark, sf001):
     b, X, _ = _blooms(spark, sf001)
     merges = ward.ward_linkage(b, BLOOM_FEATURES)

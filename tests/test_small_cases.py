@@ -156,7 +156,8 @@ def test_exact_percentiles_match_numpy(spark):
     import numpy as np
     rng = np.random.default_rng(11)
     groups = {"big": rng.normal(0, 1, 60000).round(3), "ties": np.repeat([1.0, 2.0, 2.0, 5.0], 500),
-              "one": np.array([4.0]), "two": np.array([1.0, 8.0]), "skewed": rng.exponential(1, 3001)}
+              "one": np.array([4.0]), "two": np.array([1.0, 8.0]), "skewed": rng.exponential(1, 3001),
+              "mostly zero": np.r_[np.zeros(7000), rng.normal(0, 1, 3000)]}
     rows = [(g, float(x)) for g, xs in groups.items() for x in xs] + [("nulls", None), ("big", None)]
     rows += [(None, 3.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g string, value double")
