@@ -128,7 +128,7 @@ class PieceModel:
 
     def _fits(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether each piece may follow the last one (-1: a start, -2: an unknown character)."""
-        pairs = (last + 2) * len(self.pieces) + piece
+        pairs = (last.astype(np.int64) + 2) * len(self.pieces) + piece
         keys, fits = self._pairs
         slot = ((pairs.astype(np.uint64) * _BASE) >> np.uint64(42)).astype(np.int64)
         out = fits[slot]
@@ -147,7 +147,7 @@ class PieceModel:
         n, length = codes.shape
         mixed = _mix(codes)
         best = np.full((n, length + 1), -np.inf)
-        last, size = np.full((n, length + 1), -1), np.zeros((n, length + 1), np.int64)
+        last, size = np.full((n, length + 1), -1, np.int32), np.zeros((n, length + 1), np.int32)
         best[:, 0] = 0
         worst = self.scores.min() - 10
         for i in range(length):
@@ -196,7 +196,7 @@ class PieceModel:
         word, start, found = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)]
         for length in np.unique(size[size > 0]).tolist():
             rows = np.flatnonzero(size == length)
-            for part in np.array_split(rows, len(rows) * length // 2_000_000 + 1):
+            for part in np.array_split(rows, len(rows) * length // 500_000 + 1):
                 w, s, p = self._equal_length(codes[begin[part][:, None] + np.arange(length)])
                 word.append(part[w]), start.append(s), found.append(p)
         word, start, found = map(np.concatenate, (word, start, found))
@@ -264,7 +264,7 @@ class PieceModel:
 
 def _encoder(model: PieceModel) -> Callable:
     def run(batches):
-        for batch, text in text_slices(batches, max_bytes=16 << 20):
+        for batch, text in text_slices(batches, max_bytes=8 << 20):
             ids = model.encode(text)
             back = pc.equal(model.decode(ids), text)
             yield pa.RecordBatch.from_arrays(
