@@ -1,14 +1,17 @@
-"""Repeated passages by content-defined chunking.
-
-A gear hash rolls over the bytes of every text and cuts where its high bits are zero,
-unless such a place lies in the 16 bytes before. Cuts so depend on the last 48 bytes only,
-and an insertion moves the chunks around it, not the rest. Chunks are compared by a 128-bit digest. Runs of repeated chunks of at least
-``MIN_RUN`` bytes are repeated passages; the first place of each chunk, by document id
-and position, stays and the others can be removed.
+"""Repeated passages: strings of at least ``MIN_RUN`` bytes that occur in several places.
+
+Of every ``MIN_RUN``-byte string the least 16-byte hash among its first ``_WINDOW`` places is
+its anchor, so equal strings have equal anchors wherever they stand. The strings of one text
+that share an anchor form a stretch, and the text after the anchor that they all hold is its
+core. Strings whose core occurs once are unique. Stretches that are equal as a whole are
+repeated; of the different stretches of one core one place each is cut out, and its strings
+are compared one by one. So passages are found to the byte, whatever surrounds them. The first
+place of each string, by document id and position, stays and the others can be removed.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,61 +20,121 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.suffixes import stretches
 from cohortlens.llm.text import text_bytes, text_slices
 from cohortlens.session import checkpoint
 
 MIN_RUN = 96
 _WINDOW = 32
-_ZERO_BITS = 5
-_LEAST = 16  # bytes of a chunk, save at the end of a text
-_GEAR = ((np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(29)) \
-    .astype(np.uint32)
-
-
-def chunk_bounds(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Ascending chunk limits in the joined texts, whose own limits ``ends`` are among them."""
-    h = _GEAR[raw]
-    span = 1
-    while span < _WINDOW:  # each round doubles the bytes that a hash covers
-        h[span:] = h[span:] + (h[:-span] << np.uint32(span))
-        span *= 2
-    cuts = np.flatnonzero(h >> np.uint32(32 - _ZERO_BITS) == 0) + 1
-    cuts = cuts[np.diff(cuts, prepend=-_LEAST) >= _LEAST]
-    begin = ends[np.searchsorted(ends, cuts, "left") - 1]
-    return np.union1d(cuts[cuts - begin >= _WINDOW + _LEAST], ends)
-
-
-def _chunker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, text in text_slices(batches):
+_CORE = MIN_RUN - _WINDOW + 1
+_SLICE = 1 << 18  # bytes of text whose work arrays fit in a processor's cache
+_FILTER = 1 << 23  # bytes of the bitmap that spares most unique cores the shuffle
+
+
+def _digests(parts: Iterator[bytes]) -> np.ndarray:
+    """The 128-bit digest of each part, as two columns."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, parts)), np.int64).reshape(-1, 2)
+
+
+def _cores(view: memoryview, anchor: np.ndarray) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(view[m:m + _CORE]) for m in anchor.tolist()], np.uint64).view(np.int64)
+
+
+def _core_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, text in text_slices(batches, max_bytes=_SLICE):
         raw, ends = text_bytes(text)
-        if not len(raw):
-            continue
-        bounds = chunk_bounds(raw, ends)
-        view, digest = memoryview(raw), xxhash.xxh3_128_digest
-        both = np.frombuffer(b"".join([digest(view[a:b]) for a, b in
-                                       zip(bounds[:-1].tolist(), bounds[1:].tolist())]),
-                             np.int64).reshape(-1, 2)
-        doc = np.searchsorted(ends, bounds[:-1], "right") - 1
-        start = bounds[:-1] - ends[doc]
+        anchor = stretches(raw, ends, MIN_RUN, _WINDOW)[3]
+        yield pa.RecordBatch.from_arrays([pa.array(_cores(memoryview(raw), anchor))], ["core"])
+
+
+def _core_filter(cores: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has a bit for each of ``cores``, and so for a few others."""
+    place = F.col("core").bitwiseAND(F.lit(8 * _FILTER - 1))
+    bits = np.zeros((_FILTER // 4096, 4096), np.uint8)
+    for slot, part in cores.groupBy(F.shiftright(place, 15).alias("slot")).agg(
+            F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767)))).collect():
+        bits[slot] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
+
+
+def _stretch_rows(bits: np.ndarray):
+    """Rows of the stretches whose core is in the bitmap ``bits``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, text in text_slices(batches, max_bytes=_SLICE):
+            raw, ends = text_bytes(text)
+            doc, first, last, anchor = stretches(raw, ends, MIN_RUN, _WINDOW)
+            view, digest = memoryview(raw), xxhash.xxh3_64_intdigest
+            core = _cores(view, anchor)
+            place = core & (8 * _FILTER - 1)
+            keep = bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+            doc, first, last, core = doc[keep], first[keep], last[keep] + MIN_RUN, core[keep]
+            whole = np.array([digest(view[a:b]) for a, b in zip(first.tolist(), last.tolist())], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(doc)), pa.array((first - ends[doc]).astype(np.int32)),
+                 pa.array((last - ends[doc]).astype(np.int32)), pa.array(core),
+                 pa.array(whole.view(np.int64))], ["doc_id", "start", "end", "core", "whole"])
+    return run
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, text in text_slices(batches):
+        owner, start, piece = [], [], []
+        for row, (t, parts) in enumerate(zip(text.to_pylist(), batch.column("parts").to_pylist())):
+            raw = t.encode()
+            for part in parts:
+                owner.append(row)
+                start.append(part["start"])
+                piece.append(raw[part["start"]:part["end"]])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(start, pa.int32()),
+             pa.array(piece, pa.binary())], ["doc_id", "start", "piece"])
+
+
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = batch.column("piece").to_pylist()
+        count = np.array([max(0, len(p) - MIN_RUN + 1) for p in pieces], np.int64)
+        owner = np.repeat(np.arange(len(count)), count)
+        shift = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        both = _digests(p[i:i + MIN_RUN] for p, n in zip(pieces, count.tolist()) for i in range(n))
+        start = batch.column("start").to_numpy()[owner] + shift
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(doc)), pa.array(start.astype(np.int32)),
-             pa.array((start + np.diff(bounds)).astype(np.int32)), pa.array(both[:, 0]),
-             pa.array(both[:, 1])], ["doc_id", "start", "end", "h1", "h2"])
+            [batch.column("doc_id").take(pa.array(owner)), pa.array(start.astype(np.int32)),
+             pa.array((start + MIN_RUN).astype(np.int32)), pa.array(both[:, 0]), pa.array(both[:, 1])],
+            ["doc_id", "start", "end", "h1", "h2"])
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """``doc_id, start, end, first_id, first_start`` of each chunk that occurs in several places."""
+def repeated_places(documents: DataFrame) -> DataFrame:
+    """``doc_id, start, end, first_id, first_start`` of places whose text occurs in several.
+
+    Together they cover every string of ``MIN_RUN`` bytes that starts at more than one place.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    chunks = documents.select("doc_id", "text").where("doc_id is not null and text is not null") \
-        .mapInArrow(_chunker, f"doc_id {kind}, start int, end int, h1 long, h2 long")
-    # half a digest is enough to drop the chunks that occur once
-    often = chunks.groupBy("h1").agg(F.count("*").alias("_n")).where("_n > 1").select("h1")
-    places = checkpoint(chunks.join(often, "h1"), "chunks")
-    spot = F.struct("doc_id", "start")
-    first = places.groupBy("h1", "h2").agg(F.min(spot).alias("_a"), F.max(spot).alias("_z")) \
-        .where("_a != _z").select("h1", "h2", F.col("_a.doc_id").alias("first_id"),
-                                  F.col("_a.start").alias("first_start"))
-    return places.join(first, ["h1", "h2"]).drop("h1", "h2")
+    source = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
+    long = source.where(F.octet_length("text") >= MIN_RUN)
+    often = checkpoint(long.mapInArrow(_core_rows, "core long").groupBy("core")
+                       .agg(F.count("*").alias("_n")).where("_n > 1").select("core"), "cores")
+    # written first, so that the joins below can split a text with very many places
+    places = checkpoint(long.mapInArrow(
+        _stretch_rows(_core_filter(often)), f"doc_id {kind}, start int, end int, core long, whole long")
+        .join(often, "core"), "stretches")
+    spot = F.struct("doc_id", "start", "end")
+    kinds = checkpoint(places.groupBy("core", "whole").agg(F.min(spot).alias("_a"),
+                                                         F.max(spot).alias("_z")), "kinds")
+    first = [F.col("_a.doc_id").alias("first_id"), F.col("_a.start").alias("first_start")]
+    equal = places.join(kinds.where("_a != _z").select("core", "whole", *first), ["core", "whole"])
+    # of a core with different stretches, the strings of one place each are compared
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1").select("core")
+    parts = kinds.join(mixed, "core").select("_a.*").groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("parts"))
+    pieces = checkpoint(long.join(parts, "doc_id").mapInArrow(
+        _cut_pieces, f"doc_id {kind}, start int, piece binary"), "pieces")
+    strings = pieces.mapInArrow(_string_rows, f"doc_id {kind}, start int, end int, h1 long, h2 long")
+    shared = strings.groupBy("h1", "h2").agg(F.min(spot).alias("_a"), F.max(spot).alias("_z")) \
+        .where("_a != _z").select("h1", "h2", *first)
+    return equal.drop("core", "whole").unionByName(
+        strings.join(shared, ["h1", "h2"]).drop("h1", "h2"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -82,47 +145,47 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     counts their bytes. The document that holds a passage first has nothing to remove there.
     Rows with a NULL id or text take no part; a row repeated with its id counts once.
     """
-    chunks = repeated_chunks(documents).groupBy("doc_id").agg(F.array_sort(F.collect_set(
-        F.struct("start", "end", F.col("first_id").alias("kept_id"), "first_start"))).alias("chunks"))
+    places = repeated_places(documents).groupBy("doc_id").agg(F.array_sort(F.collect_set(
+        F.struct("start", "end", F.col("first_id").alias("kept_id"), "first_start"))).alias("places"))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                passages: list[list[dict]] = []
+                passages: list[list[int]] = []
+                cut: list[dict] = []
                 for part in parts:
-                    if passages and passages[-1][-1]["end"] == part["start"]:
-                        passages[-1].append(part)
+                    start, end = part["start"], part["end"]
+                    if passages and start <= passages[-1][1]:
+                        passages[-1][1] = max(passages[-1][1], end)
                     else:
-                        passages.append([part])
-                passages = [p for p in passages if p[-1]["end"] - p[0]["start"] >= MIN_RUN]
-                if not passages:
-                    continue
-                cut: list[dict] = []
-                for part in (x for p in passages for x in p):
-                    if (part["kept_id"], part["first_start"]) == (doc, part["start"]):
+                        passages.append([start, end])
+                    if (part["kept_id"], part["first_start"]) == (doc, start):
+                        continue
+                    last = cut[-1]["end"] if cut else -1
+                    if end <= last:
                         continue
-                    if cut and (cut[-1]["end"], cut[-1]["kept_id"]) == (part["start"], part["kept_id"]):
-                        cut[-1]["end"] = part["end"]
+                    if start <= last and cut[-1]["kept_id"] == part["kept_id"]:
+                        cut[-1]["end"] = end
                     else:
-                        cut.append({k: part[k] for k in ("start", "end", "kept_id")})
+                        cut.append({"start": max(start, last), "end": end, "kept_id": part["kept_id"]})
                 out.append({"doc_id": doc, "n_spans": len(passages),
-                            "n_repeated": sum(p[-1]["end"] - p[0]["start"] for p in passages),
+                            "n_repeated": sum(end - start for start, end in passages),
                             "n_removed": sum(c["end"] - c["start"] for c in cut), "spans": cut})
             ids = batch.schema.field("doc_id").type
             yield pa.RecordBatch.from_pylist(out, pa.schema(
                 [("doc_id", ids), ("n_spans", pa.int64()), ("n_repeated", pa.int64()),
                  ("n_removed", pa.int64()), ("spans", pa.list_(pa.struct(
                      [("start", pa.int32()), ("end", pa.int32()), ("kept_id", ids)])))]))
-    return chunks.mapInArrow(runs, f"doc_id {kind}, n_spans long, n_repeated long, n_removed long, "
+    return places.mapInArrow(runs, f"doc_id {kind}, n_spans long, n_repeated long, n_removed long, "
                                    f"spans array<struct<start:int,end:int,kept_id:{kind}>>")
 
 
 def remove_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` without the spans of :func:`repeated_passages`; other columns stay.
 
-    A cut within a character, which ends a chunk by chance, leaves U+FFFD for its rest.
+    A character of which a span holds only some bytes stays whole.
     """
     columns = documents.columns
     name = "_" * (1 + max(map(len, columns)))  # longer than any other, so it is free
@@ -135,10 +198,17 @@ def remove_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
                                    batch.column(name).to_pylist()):
                 if parts:
                     raw, kept, last = text.encode(), [], 0
+                    inside = lambda at: at < len(raw) and raw[at] & 0xC0 == 0x80
+                    edges = Counter(p[c] for p in parts for c in ("start", "end"))
                     for part in parts:
-                        kept.append(raw[last:part["start"]])
-                        last = part["end"]
-                    text = b"".join([*kept, raw[last:]]).decode(errors="replace")
+                        start, end = part["start"], part["end"]
+                        while edges[part["start"]] == 1 and start < end and inside(start):
+                            start += 1
+                        while edges[part["end"]] == 1 and start < end and inside(end):
+                            end -= 1
+                        kept.append(raw[last:start])
+                        last = end
+                    text = b"".join([*kept, raw[last:]]).decode()
                 out.append(text)
             yield batch.set_column(at, batch.schema.field(at),
                                    pa.array(out, batch.schema.field(at).type)) \

@@ -33,8 +33,8 @@ _GRAM = 16
 _SHALLOW = 16  # bytes sorted before the tries take over
 
 
-def _least_gram(raw: np.ndarray) -> np.ndarray:
-    """For each place, the first place of the least gram hash among the next ``WINDOW``."""
+def _least_gram(raw: np.ndarray, window: int) -> np.ndarray:
+    """For each place, the first place of the least gram hash among the next ``window``."""
     h = (raw.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
     span, power = 1, np.uint32(0x01000193)
     while span < _GRAM:
@@ -45,19 +45,19 @@ def _least_gram(raw: np.ndarray) -> np.ndarray:
     best = ((h ^ (h >> np.uint32(13))).astype(np.uint64) << np.uint64(32)) \
         | np.arange(len(raw), dtype=np.uint64)
     span = 1
-    while span < WINDOW:
+    while span < window:
         best[:-span] = np.minimum(best[:-span], best[span:])
         span *= 2
     return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def stretches(raw: np.ndarray, ends: np.ndarray, length: int = LENGTH
+def stretches(raw: np.ndarray, ends: np.ndarray, length: int = LENGTH, window: int = WINDOW
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first and last start, and anchor of each stretch, as places in ``raw``."""
     if len(raw) < length:
         return (np.zeros(0, np.int64),) * 4
     with np.errstate(over="ignore"):
-        anchor = _least_gram(raw)
+        anchor = _least_gram(raw, window)
     doc = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     start = np.flatnonzero(np.arange(len(raw)) + length <= ends[doc + 1])
     if not len(start):

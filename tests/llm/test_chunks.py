@@ -1,6 +1,7 @@
 """Passages planted in invented texts, also behind insertions."""
 
 import random
+from collections import Counter
 
 from cohortlens.llm import chunks
 
@@ -31,3 +32,39 @@ def test_repeats_within_one_text_and_no_rows(spark):
     row, = chunks.repeated_passages(docs).collect()
     assert 700 < row["n_removed"] <= 900
     assert chunks.repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_short_passages_and_long_blocks_of_one_line_are_found_to_the_byte(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+    texts = []
+    for _ in range(60):
+        passage = prose(17)  # 101 bytes
+        texts += [f"{prose(20)} {passage} {prose(9)}", f"{prose(7)} {passage} {prose(30)}"]
+    for _ in range(8):
+        line = prose(10) + "\n"
+        texts += [prose(9) + line * 7 + prose(5), prose(4) + line * 12 + prose(8)]
+    # common words met in changing company, and letters that differ in their last byte only
+    words = [prose(6) for _ in range(6)]
+    texts += [" ".join(rng.choices(words, k=9)) for _ in range(25)]
+    texts += ["é" * 3 + texts[0] + "é", "è" * 2 + "é" + texts[0] + "è"]
+    raws, first = [t.encode() for t in texts], {}
+    want, gone = [], []
+    count = Counter(r[i:i + 96] for r in raws for i in range(len(r) - 95))
+    for doc, r in enumerate(raws):
+        repeated, later = set(), set()
+        for i in range(len(r) - 95):
+            if count[r[i:i + 96]] > 1:
+                repeated |= set(range(i, i + 96))
+            if first.setdefault(r[i:i + 96], (doc, i)) != (doc, i):
+                later |= set(range(i, i + 96))
+        want.append(len(repeated))
+        gone.append(len(later))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = chunks.repeated_passages(docs)
+    got = {r["doc_id"]: r for r in found.collect()}
+    assert [got[i]["n_repeated"] if i in got else 0 for i in range(len(texts))] == want
+    assert [got[i]["n_removed"] if i in got else 0 for i in range(len(texts))] == gone
+    left = {r["doc_id"]: r["text"] for r in chunks.remove_repeats(docs, found).collect()}
+    assert not any("\ufffd" in t for t in left.values())
+    assert left[len(texts) - 1] == "èèè"
