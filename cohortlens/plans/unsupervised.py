@@ -125,7 +125,7 @@ def _pca_init(points):
     return sc.select("id", scale(F.col("p"), lp, hp).alias("x"), scale(F.col("q"), lq, hq).alias("y"))
 
 
-def umap_embed(spark, data_dir, k: int = 15, epochs: int = 20):
+def umap_embed(spark, data_dir, k: int = 15, epochs: int | None = None):
     from cohortlens.operators.umap import embed, fuzzy_graph
     from cohortlens.session import checkpoint
     pts = checkpoint(_scaled_points(spark, data_dir), "umap")
@@ -133,7 +133,7 @@ def umap_embed(spark, data_dir, k: int = 15, epochs: int = 20):
     return embed(graph, _pca_init(pts), epochs)
 
 
-def umap_trustworthiness(spark, data_dir, k: int = 14, epochs: int = 20):
+def umap_trustworthiness(spark, data_dir, k: int = 14, epochs: int | None = None):
     """Per flower, the share of its 14 nearest neighbours in the standardized
     measurements that stay among its 14 nearest in the 2-D layout."""
     from cohortlens.operators.umap import embed, fuzzy_graph, neighbour_retention
@@ -171,7 +171,7 @@ def ward_approx_microclusters(spark, data_dir, k: int = 64):
     return merges
 
 
-def clustering_workflow(spark, data_dir, ward_k: int = 3, umap_epochs: int = 20):
+def clustering_workflow(spark, data_dir, ward_k: int = 3, umap_epochs: int | None = None):
     """The whole unsupervised flow, one row per flower: principal-component scores,
     k-means (eight clusters) label, Ward cluster at ``ward_k`` clusters, DBSCAN
     label and core flag, and the 2-D layout."""

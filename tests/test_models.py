@@ -180,6 +180,14 @@ def test_umap_layout_keeps_neighbours(spark, sf001):
     assert kept(Y) > kept(R)
 
 
+def test_umap_layout_runs_to_its_full_length(spark, sf001, monkeypatch):
+    from cohortlens.plans.unsupervised import umap_embed
+    assert (umap.full_epochs(10_000), umap.full_epochs(10_001)) == (500, 200)
+    asked = []
+    monkeypatch.setattr(umap, "full_epochs", lambda n: asked.append(n) or 1)
+    assert [umap_embed(spark, sf001).count()] == asked
+
+
 def test_umap_graph_with_many_identical_points(spark):
     # A vector repeated more often than k, one repeated a few times, and scattered
     # points: copies beyond the k lowest ids see k other copies as neighbours.
