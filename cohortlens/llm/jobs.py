@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import (chunks, contamination, pieces, pii, quality, similar, suffixes, topk,
-                            toxicity, warc)
+from cohortlens.llm import (chunks, contamination, minhash, pieces, pii, quality, similar, suffixes,
+                            topk, toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document covered by 400-byte strings that occur elsewhere."""
     return suffixes.repeated_bytes(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and which one to keep."""
+    return minhash.near_duplicates(_table(spark, data_dir, "documents"), width=2, percent=80)

@@ -4,7 +4,8 @@ Sets of similar size share a level. Two sets of a level that reach the wanted Ja
 similarity differ in at most k shingles, so if the shingle domain is cut into more than k
 parts, some part holds the same shingles of both: the content of each part is a signature.
 For small k, subsets of parts are enumerated instead, which leaves more shingles in each.
-Pairs that share a signature are verified on their texts, so the result is exact.
+Pairs that share a signature are verified on their texts, so the result is exact. Sets that
+hold too many shingles found in no other set have no partner and are not signed.
 
 Equal sets are one node throughout. Links within a group of sets that share a signature
 are found through hubs: a hub is compared with all members, and a group is done once its
@@ -210,52 +211,46 @@ def _merge_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
                       .select("id", F.coalesce("_top", "label").alias("label")), "labels")
 
 
-def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``documents``.
+def node_columns(h: np.ndarray, row: np.ndarray, text: pa.Array, doc_id: pa.Array) -> dict[str, pa.Array]:
+    """``doc_id, node, n`` of texts with the given shingles; a text without words has no node."""
+    n = np.bincount(row, minlength=len(text))
+    return {"doc_id": doc_id, "node": pa.array(_nodes(h, row, len(text)), mask=n == 0), "n": pa.array(n.astype(np.int64))}
 
-    Two documents are linked if their Jaccard similarity is at least ``percent`` hundredths;
-    ``component_id`` is the smallest ``doc_id`` that links lead to. NULL texts and texts
-    without words are linked with nothing. Only ``doc_id`` and ``text`` are read.
+
+def texts_of(documents: DataFrame, sets: DataFrame, width: int, percent: int | None = None) -> DataFrame:
+    """One text for each node of ``sets`` (``doc_id, node``), with its sketch for ``link_groups``.
+
+    With ``percent``, its signatures ``sigs`` come too.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    source = documents.select("doc_id", "text")
 
-    def signed(batches):
-        for batch, text in text_slices(batches):
-            h, row = shingles(text, width)
-            n = np.bincount(row, minlength=len(text))
-            found, owner = signatures(h, row, len(text), percent)
-            ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(text)))].astype(np.int32)
-            sigs = pa.array(found[np.argsort(owner, kind="stable")].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(_nodes(h, row, len(text)), mask=n == 0),
-                 pa.array(n.astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), sigs)],
-                ["doc_id", "node", "n", "sigs"])
-
-    def with_text(batches):
+    def describe(batches):
         for batch, text in text_slices(batches):
             h, row = shingles(text, width)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_nodes(h, row, len(text))), pa.array(np.bincount(row, minlength=len(text))
-                                                               .astype(np.int64)),
-                 batch.column("doc_id"), text, *_sketches(h, row, len(text))],
-                ["node", "n", "doc_id", "text", "sketch", "bits"])
-
-    signed_sets = checkpoint(source.mapInArrow(
-        signed, f"doc_id {kind}, node long, n long, sigs array<long>"), "nodes")
-    nodes = signed_sets.drop("sigs")
-    signs = signed_sets.select(F.explode("sigs").alias("sig"), "node")
-    shared = signs.groupBy("sig").agg(F.min("node").alias("_a"), F.max("node").alias("_z")) \
-        .where("_a != _z").select("sig")
-    groups = checkpoint(signs.join(shared, "sig").distinct(), "groups")
-    # of equal sets one text is kept
-    first = nodes.join(groups.select("node").distinct(), "node", "left_semi") \
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = checkpoint(source.join(first.select("doc_id"), "doc_id", "left_semi")
-                       .mapInArrow(with_text, f"node long, n long, doc_id {kind}, text string, "
-                                              "sketch binary, bits array<long>")
-                       .join(first, ["node", "doc_id"], "left_semi")
-                       .dropDuplicates(["node"]).select("node", "n", "text", "sketch", "bits"), "texts")
+            sketch, bits = _sketches(h, row, len(text))
+            columns = node_columns(h, row, text, batch.column("doc_id")) | {
+                "text": text, "sketch": sketch, "bits": bits}
+            if percent is not None:
+                found, owner = signatures(h, row, len(text), percent)
+                ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(text)))].astype(np.int32)
+                sigs = pa.array(found[np.argsort(owner, kind="stable")].view(np.int64))
+                columns["sigs"] = pa.ListArray.from_arrays(pa.array(ends), sigs)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = f"doc_id {kind}, node long, n long, text string, sketch binary, bits array<long>" \
+        + (", sigs array<long>" if percent is not None else "")
+    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    return checkpoint(documents.select("doc_id", "text").join(first.select("doc_id"), "doc_id", "left_semi")
+                      .mapInArrow(describe, schema).join(first, ["node", "doc_id"], "left_semi")
+                      .dropDuplicates(["node"]).drop("doc_id"), "texts")
+
+
+def link_groups(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id, label`` of the nodes in ``groups`` (``sig, node``): equal labels are linked.
+
+    Nodes of one group may be similar, and are linked if their texts are. ``texts`` comes from
+    ``texts_of``.
+    """
     # the node in most groups is likely the origin of its near copies: the first hub
     fame = groups.groupBy("node").agg(F.count("*").alias("fame"))
     groups = checkpoint(groups.join(fame, "node"), "groups")
@@ -287,13 +282,60 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         labels = _merge_labels(labels, checkpoint(_similar_pairs(pairs, texts, width, percent), "edges"))
         open_ = left.drop("label", "n", "bits").join(hubs.select("sig", F.col("a").alias("node")),
                                         ["sig", "node"], "left_anti")
-    joined = nodes.join(labels.withColumnRenamed("id", "node"), "node", "left") \
+    return labels
+
+
+def component_ids(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``sets`` (``doc_id, node, n``)."""
+    joined = sets.join(labels.withColumnRenamed("id", "node"), "node", "left") \
         .withColumn("label", F.coalesce("label", "node"))
     lowest = joined.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("_low"))
     return joined.join(lowest, "label", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("_low", "doc_id").alias("component_id"))
 
 
+def _may_have_partner(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` without those that hold more shingles of their own than a similar set can lack.
+
+    Only ``sample``, the shingles of a fixed part of the domain, is looked at: that part is
+    larger than the share a similar set can lack, so most sets without a partner show it there.
+    """
+    alone = sets.select(F.explode("sample").alias("shingle"), "node").groupBy("shingle") \
+        .agg(F.min("node").alias("node"), F.max("node").alias("_z")).where("node = _z") \
+        .groupBy("node").agg(F.count("*").alias("_alone"))
+    return sets.select("doc_id", "node", "n").where("node is not null").join(alone, "node", "left") \
+        .where(F.coalesce("_alone", F.lit(0)) * 100 <= (100 - percent) * F.col("n"))
+
+
+def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``documents``.
+
+    Two documents are linked if their Jaccard similarity is at least ``percent`` hundredths;
+    ``component_id`` is the smallest ``doc_id`` that links lead to. NULL texts and texts
+    without words are linked with nothing. Repeated rows are linked with each other and each
+    get a row. Only ``doc_id`` and ``text`` are read.
+    """
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    sampled = np.uint64(min(1.0, 1.4 * (100 - percent) / 100) * (2 ** 64 - 1))
+
+    def sets_of(batches):
+        for batch, text in text_slices(batches):
+            h, row = shingles(text, width)
+            picked = _mix(h, 8) * _ODD <= sampled
+            ends = np.r_[0, np.cumsum(np.bincount(row[picked], minlength=len(text)))].astype(np.int32)
+            yield pa.RecordBatch.from_pydict(node_columns(h, row, text, batch.column("doc_id")) | {
+                "sample": pa.ListArray.from_arrays(pa.array(ends), pa.array(h[picked].view(np.int64)))})
+
+    sets = checkpoint(documents.select("doc_id", "text").mapInArrow(
+        sets_of, f"doc_id {kind}, node long, n long, sample array<long>"), "sets")
+    texts = texts_of(documents, _may_have_partner(sets, percent), width, percent)
+    signs = texts.select(F.explode("sigs").alias("sig"), "node")
+    shared = signs.groupBy("sig").agg(F.min("node").alias("_a"), F.max("node").alias("_z")) \
+        .where("_a != _z").select("sig")
+    groups = checkpoint(signs.join(shared, "sig").distinct(), "groups")
+    return component_ids(sets.drop("sample"), link_groups(groups, texts.drop("sigs"), width, percent))
+
+
 def keep_one(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of similar texts, all columns unchanged.
 
