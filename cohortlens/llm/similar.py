@@ -253,13 +253,15 @@ def link_groups(groups: DataFrame, texts: DataFrame, width: int, percent: int) -
     """
     # the node in most groups is likely the origin of its near copies: the first hub
     fame = groups.groupBy("node").agg(F.count("*").alias("fame"))
-    groups = checkpoint(groups.join(fame, "node"), "groups")
+    groups = groups.join(fame, "node")
     hub = groups.groupBy("sig").agg(F.max(F.struct("fame", "node")).alias("_hub")) \
-        .select("sig", F.col("_hub.node").alias("a"))
-    pairs = groups.join(hub, "sig").where("a != node").select("a", F.col("node").alias("b")).distinct()
+        .select("sig", F.col("_hub.node").alias("_hub"))
+    # groups with the same hub become one, so a pair that meets in many groups is compared once
+    open_ = checkpoint(groups.join(hub, "sig").where("node != _hub")
+                       .select(F.col("_hub").alias("sig"), "node", "fame").distinct(), "groups")
+    pairs = open_.select(F.col("sig").alias("a"), F.col("node").alias("b"))
     labels = _merge_labels(fame.select(F.col("node").alias("id"), F.col("node").alias("label")),
                            checkpoint(_similar_pairs(pairs, texts, width, percent), "edges"))
-    open_ = groups.join(hub.select("sig", F.col("a").alias("node")), ["sig", "node"], "left_anti")
     while True:
         # groups whose members are connected need no more comparisons
         marked = open_.join(labels.withColumnRenamed("id", "node"), "node")

@@ -1,11 +1,12 @@
 """Toxicity by multiple-instance learning.
 
-A document is a bag of sentences. Each sentence gets a logistic score from its words, and
-the document is toxic if any sentence is: ``1 - prod(1 - p)`` (noisy-or). One more factor,
-the leak, stands for labels that no sentence explains; without it, such labels would raise
-every sentence's score, and long documents would seem toxic. Only documents are labelled; the gradient through the noisy-or finds the sentences, so the model also
-says which sentence offends. Sentences end at ``.``, ``!``, ``?`` or a line break; words
-are runs of letters in lower case.
+A document is a bag of sentences. Each sentence gets a logistic score from its words and their
+beginnings, so that inflected and compound forms of an offensive word count too, and the
+document is toxic if any sentence is: ``1 - prod(1 - p)`` (noisy-or). One more factor, the leak,
+stands for labels that no sentence explains; without it, such labels would raise every
+sentence's score, and long documents would seem toxic. Only documents are labelled; the gradient
+through the noisy-or finds the sentences, so the model also says which sentence offends.
+Sentences end at ``.``, ``!``, ``?`` or a line break; words are runs of letters in lower case.
 """
 
 from __future__ import annotations
@@ -24,11 +25,15 @@ from cohortlens.llm.text import labelled_sample, list_parts, text_slices
 TRAIN_DOCS = 8_000
 TRAIN_CHARS = 20_000
 MIN_DOCS_PER_WORD = 5
+STEMS = (2, 3, 4, 5, 6, 7)  # letters of the beginnings that have weights of their own
 
 
 @dataclass
 class SentenceModel:
-    """Word weights and the bias of the sentence score, and the log-odds of the leak."""
+    """Weights of words and of their beginnings, the sentence score's bias, and the leak's log-odds.
+
+    A beginning ends in ``*``.
+    """
 
     words: list[str]
     weights: np.ndarray
@@ -36,6 +41,14 @@ class SentenceModel:
     leak: float
 
 
+def _features(words: pa.Array) -> pa.Array:
+    """Each word and its beginnings, ``1 + len(STEMS)`` per word; NULL where the word is too short."""
+    size = pc.utf8_length(words)
+    stems = [pc.if_else(pc.greater_equal(size, n), pc.binary_join_element_wise(
+        pc.utf8_slice_codeunits(words, 0, n), "*", ""), None) for n in STEMS]
+    return pa.concat_arrays([words, *stems])
+
+
 def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Words, each word's sentence, each sentence's document, all in text order.
 
@@ -64,7 +77,7 @@ def _noisy_or(logit: np.ndarray, owner: np.ndarray, docs: int, leak: float
     return p, -np.expm1(miss)
 
 
-def fit(sample: pa.Table, rounds: int = 120, rate: float = 0.1, l1: float = 1e-3
+def fit(sample: pa.Table, rounds: int = 120, rate: float = 0.1, l1: float = 3e-4
         ) -> SentenceModel:
     """Fit word weights by Adam on the noisy-or likelihood of the document labels.
 
@@ -81,12 +94,14 @@ def fit(sample: pa.Table, rounds: int = 120, rate: float = 0.1, l1: float = 1e-3
     tokens, sentence, owner, doc = _words(text)
     codes = tokens.dictionary_encode()
     code = codes.indices.to_numpy()
+    # number of each word's features, by word; rare ones get the number after the last
+    named = _features(codes.dictionary).dictionary_encode()
+    feature = pc.fill_null(named.indices, len(named.dictionary)).to_numpy().reshape(1 + len(STEMS), -1).T
     pairs = np.unique(code.astype(np.int64) * len(y) + doc)
-    known = np.bincount(pairs // len(y), minlength=len(codes.dictionary)) >= MIN_DOCS_PER_WORD
-    number = np.cumsum(known) - 1
-    on = known[code]
-    f, s = number[code[on]], sentence[on]
+    seen = np.unique(feature[pairs // len(y)].astype(np.int64) * len(y) + (pairs % len(y))[:, None])
+    known = np.bincount(seen // len(y), minlength=len(named.dictionary) + 1)[:-1] >= MIN_DOCS_PER_WORD
     size = int(known.sum())
+    feature = np.r_[np.where(known, np.cumsum(known) - 1, size), size][feature]
     per_doc = np.bincount(owner, minlength=len(y)).mean()
     w = np.r_[np.zeros(size), np.log(base / per_doc), -30.0]
     for leaking in (False, True):  # words come first, or the leak would explain every label
@@ -94,24 +109,27 @@ def fit(sample: pa.Table, rounds: int = 120, rate: float = 0.1, l1: float = 1e-3
         if leaking:
             w[-1] = np.log(base / 2)
         for step in range(1, rounds + 1):
-            logit = np.bincount(s, w[f], len(owner)) + w[-2]
+            word = np.r_[w[:-2], 0.0][feature].sum(axis=1)
+            logit = np.bincount(sentence, word[code], len(owner)) + w[-2]
             p, score = _noisy_or(logit, owner, len(y), w[-1])
             pull = np.where(y == 1, (1 - score) / np.maximum(score, 1e-9), -1.0)
             up = pull[owner] * p
-            g = np.r_[np.bincount(f, up[s], size), up.sum(),
+            word = np.bincount(code, up[sentence], len(feature))
+            g = np.r_[np.bincount(feature.ravel(), np.repeat(word, feature.shape[1]), size + 1)[:-1], up.sum(),
                       leaking * pull.sum() * _chance(w[-1])] / len(y)
             g[:-2] -= l1 * np.tanh(50 * w[:-2])
             m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
             w += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    words = codes.dictionary.filter(pa.array(known)).to_pylist()
+    words = named.dictionary.filter(pa.array(known)).to_pylist()
     return SentenceModel(words, w[:-2], float(w[-2]), float(w[-1]))
 
 
 def _logits(model: SentenceModel, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokens, sentence, owner, _ = _words(text)
     codes = tokens.dictionary_encode()
-    at = pc.index_in(codes.dictionary, pa.array(model.words, pa.string()))
-    weight = np.r_[model.weights, 0.0][pc.fill_null(at, -1).to_numpy(zero_copy_only=False)]
+    at = pc.index_in(_features(codes.dictionary), pa.array(model.words, pa.string()), skip_nulls=True)
+    weight = np.r_[model.weights, 0.0][pc.fill_null(at, -1).to_numpy(zero_copy_only=False)] \
+        .reshape(1 + len(STEMS), -1).sum(axis=0)
     return np.bincount(sentence, weight[codes.indices.to_numpy()], len(owner)) + model.bias, owner
 
 

@@ -13,9 +13,8 @@ def ranking(rows):
     return ((ones[:, None] > zeros).mean() + (ones[:, None] == zeros).mean() / 2)
 
 
-@pytest.mark.parametrize("operator, label, least", [(toxicity, "toxic", 0.7), (quality, "quality", 0.95)])
+@pytest.mark.parametrize("operator, label, least", [(toxicity, "toxic", 0.75), (quality, "quality", 0.95)])
 def test_held_out_documents_rank_well(spark, sf001, operator, label, least):
-    # about one toxicity label in twenty is set at random, which no score can foresee
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     scored = operator.classify(docs, labels, F.crc32(F.col("doc_id").cast("string")) % 3 != 0)
     assert scored.count() == docs.count()
@@ -25,6 +24,16 @@ def test_held_out_documents_rank_well(spark, sf001, operator, label, least):
     assert ranking(rows) > least
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    scored = toxicity.classify(docs, labels, F.crc32(F.col("doc_id").cast("string")) % 4 != 2).where("held_out")
+    rows = scored.join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").where("toxic is not null") \
+        .groupBy("lang", "toxic").agg(F.count("*").alias("n"), F.sum("predicted").alias("found")).collect()
+    toxic = [r for r in rows if r["toxic"] == 1]
+    assert len(toxic) >= 4 and all(r["found"] >= 0.8 * r["n"] for r in toxic)
+    assert sum(r["found"] for r in rows if r["toxic"] == 0) < 0.02 * sum(r["n"] for r in rows if r["toxic"] == 0)
+
+
 @pytest.mark.parametrize("operator, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_odd_rows_and_no_labels(spark, operator, label):
     docs = spark.createDataFrame([(None, None, "x"), (1, "", "x"), (1, "a\n\nb", "x"), (2, "w " * 60_000, "x")],
