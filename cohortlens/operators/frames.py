@@ -114,6 +114,14 @@ def transpose_features(cells: DataFrame, wanted: list[str]) -> DataFrame:
         F.transform(names, lambda f: F.try_element_at(F.col("m"), f)).alias("values"))
 
 
+def _fail_on(absent: DataFrame, what: str, named: int = 5) -> None:
+    """Raise if any sample is absent, naming the first few."""
+    first = [r["sample_id"] for r in absent.select("sample_id").orderBy("sample_id").limit(named + 1).collect()]
+    if first:
+        more = f" and more, {absent.count()} in all" if len(first) > named else ""
+        raise KeyError(f"requested samples have no {what}: {', '.join(map(str, first[:named]))}{more}")
+
+
 def subset_samples(cells: DataFrame, keys: DataFrame, strict: bool = False) -> DataFrame:
     """Cells whose sample is in ``keys``, plus the count of keys without cells.
 
@@ -124,9 +132,7 @@ def subset_samples(cells: DataFrame, keys: DataFrame, strict: bool = False) -> D
     absent = keys.join(cells.select("sample_id").distinct(), "sample_id", "left_anti")
     n_missing = absent.agg(F.count("*").alias("n_missing_samples"))
     if strict:
-        n = n_missing.first()[0]
-        if n:
-            raise KeyError(f"{n} requested samples have no measurements")
+        _fail_on(absent, "measurements")
     return kept.withColumn("n_missing_samples", n_missing.scalar())
 
 
@@ -137,9 +143,7 @@ def lookup_samples(meta: DataFrame, keys: DataFrame, columns: list[str],
     ``strict=True`` raises when a requested sample has no metadata row.
     """
     if strict:
-        n = keys.join(meta, "sample_id", "left_anti").select("sample_id").distinct().count()
-        if n:
-            raise KeyError(f"{n} requested samples have no metadata")
+        _fail_on(keys.join(meta, "sample_id", "left_anti").select("sample_id").distinct(), "metadata")
     return keys.join(meta.select("sample_id", *columns), "sample_id") \
         .select("ord", "sample_id", *columns)
 

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import parse_decimal
-from cohortlens.operators import frames, plotdata, stats
+from cohortlens.operators import expression, frames, markers, plotdata, stats, survival
+from cohortlens.operators.classification import accuracy
+from cohortlens.operators.numbering import dense_index
+from cohortlens.session import checkpoint
 from cohortlens.sources.cells import cell_values
 from cohortlens.sources.ingest import clean_matrix, ingest_expression, ingest_specimens
 from cohortlens.sources.store import write_table
@@ -71,7 +74,6 @@ def subset_samples(spark, data_dir, cohort: str = DEFAULT_COHORT):
 
 def lookup_samples(spark, data_dir):
     """Metadata for every measured sample id in code-point order, the first asked twice."""
-    from cohortlens.operators.numbering import dense_index
     ids = _raw(spark, data_dir).select("sample_id").distinct()
     keys = dense_index(ids, ["sample_id"], "ord")
     first = keys.where(F.col("ord") == 0).select(
@@ -261,3 +263,48 @@ def expression_run_merge(spark, data_dir, path: str | None = None):
     table = KeyedTable.in_shared_dir(spark, "expression_merged", key) if path is None \
         else KeyedTable(spark, path, key)
     return merge_runs(_raw(spark, data_dir), table)
+
+
+def cohort_survival(spark, data_dir):
+    """Survival curve of every cohort: who was at risk and who died on each day, by patient."""
+    days = lambda c: F.when(parse_decimal(c).between(0, 1e300), parse_decimal(c))
+    patients = _meta(spark, data_dir).where("cancer_type is not null") \
+        .groupBy("cancer_type", "patient_id").agg(
+            F.min(days("days_to_death")).alias("_death"), F.max(days("days_to_last_followup")).alias("_seen"),
+            F.coalesce(F.max(F.col("vital_status") == "Dead"), F.lit(False)).alias("_dead"))
+    known = patients.where("_death is not null or (_seen is not null and not _dead)")
+    return survival.survival_curve(known.select(
+        "cancer_type", F.coalesce("_death", "_seen").alias("day"), F.col("_death").isNotNull().alias("died")),
+        "cancer_type")
+
+
+def cohort_marker_features(spark, data_dir):
+    """Every feature tested in every cohort against all other cohorts, with adjusted probabilities."""
+    groups = _meta(spark, data_dir).where("cancer_type is not null").select("sample_id", "cancer_type")
+    tests = markers.group_markers(_cells(spark, data_dir).join(groups, "sample_id"), "cancer_type")
+    return tests.select("cancer_type", "feature", "n_in", "n_out", "mean_diff", "t", "df", "p_value", "q_value")
+
+
+def sample_expression_map(spark, data_dir):
+    """Every sample on the two leading components of the whole matrix, with its cohort."""
+    groups = _meta(spark, data_dir).select("sample_id", "cancer_type")
+    return expression.sample_map(_cells(spark, data_dir), 2).join(groups, "sample_id", "left") \
+        .select("sample_id", "cancer_type", "pc1", "pc2")
+
+
+def cancer_type_prediction(spark, data_dir, folds: int = 5):
+    """Every sample's cancer type as told by a model that never saw its patient.
+
+    Patients are dealt into ``folds`` by their order. The share of right answers is logged.
+    """
+    cells = checkpoint(_cells(spark, data_dir), "cells")
+    known = _meta(spark, data_dir).where("cancer_type is not null") \
+        .join(cells.select("sample_id").distinct(), "sample_id", "left_semi")
+    numbers = dense_index(known.select("patient_id").distinct(), ["patient_id"], "_at")
+    samples = checkpoint(known.join(numbers, "patient_id").select(
+        "sample_id", (F.col("_at") % folds).cast("int").alias("fold"), "cancer_type"), "samples")
+    answers = checkpoint(expression.predict_groups(cells, samples, "cancer_type"), "predictions")
+    share = accuracy(answers, "cancer_type", "predicted").first()
+    log.info("%s of %s samples predicted correctly (%.1f%%)", share["correct"], share["n"],
+             100 * (share["accuracy"] or 0))
+    return answers

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cohortlens.operators import classification as cls
-from cohortlens.operators import frames, plotdata, regression, stats, tree
+from cohortlens.operators import frames, pairsearch, plotdata, regression, stats, tree
 from cohortlens.sources.tables import (BIOPSY_FEATURES, DISTRICT_FEATURES, DISTRICT_TARGET,
                                        read_table)
 
@@ -180,3 +180,8 @@ def classification_workflow(spark, data_dir):
     ta = cls.accuracy(tree.tree_predict(tm, b), "diagnosis", "prediction") \
         .select(F.lit("tree").alias("model"), "accuracy", F.col("n").alias("n_rows"))
     return la.unionByName(ta)
+
+
+def feature_pair_search(spark, data_dir):
+    """Accuracy of the logistic model and the depth-3 tree on every pair of biopsy features."""
+    return pairsearch.pair_search(_biopsies(spark, data_dir), BIOPSY_FEATURES, "diagnosis")

@@ -59,8 +59,7 @@ def fuzzy_graph(Z: np.ndarray, ids: np.ndarray, k: int = 15) -> dict:
     D = np.sqrt(((Z[:, None, :] - Z[None, :, :]) ** 2).sum(-1))
     n, W = len(Z), {}
     for i in range(n):
-        order = sorted(range(n), key=lambda j: (D[i, j], ids[j]))[:k]
-        nn = [j for j in order if j != i]
+        nn = sorted(set(range(n)) - {i}, key=lambda j: (D[i, j], ids[j]))[:k - 1]
         ds = np.array([D[i, j] for j in nn])
         pos = ds[ds > 0]
         rho = pos.min() if len(pos) else 0.0
