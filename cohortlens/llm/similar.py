@@ -296,16 +296,27 @@ def component_ids(sets: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("_low", "doc_id").alias("component_id"))
 
 
-def _may_have_partner(sets: DataFrame, percent: int) -> DataFrame:
+def _may_have_partner(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``sets`` without those that hold more shingles of their own than a similar set can lack.
 
-    Only ``sample``, the shingles of a fixed part of the domain, is looked at: that part is
-    larger than the share a similar set can lack, so most sets without a partner show it there.
+    Only the shingles of a fixed part of the domain are looked at: that part is larger than the
+    share a similar set can lack, so most sets without a partner show it there. They are hashed
+    anew instead of being stored.
     """
-    alone = sets.select(F.explode("sample").alias("shingle"), "node").groupBy("shingle") \
+    sampled = np.uint64(min(1.0, 1.3 * (100 - percent) / 100) * (2 ** 64 - 1))
+
+    def sample(batches):
+        for _, text in text_slices(batches):
+            h, row = shingles(text, width)
+            node = _nodes(h, row, len(text))[row]
+            picked = _mix(h, 8) * _ODD <= sampled
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(h[picked].view(np.int64)),
+                                              "node": pa.array(node[picked])})
+
+    alone = documents.select("text").mapInArrow(sample, "shingle long, node long").groupBy("shingle") \
         .agg(F.min("node").alias("node"), F.max("node").alias("_z")).where("node = _z") \
         .groupBy("node").agg(F.count("*").alias("_alone"))
-    return sets.select("doc_id", "node", "n").where("node is not null").join(alone, "node", "left") \
+    return sets.where("node is not null").join(alone, "node", "left") \
         .where(F.coalesce("_alone", F.lit(0)) * 100 <= (100 - percent) * F.col("n"))
 
 
@@ -318,24 +329,19 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     get a row. Only ``doc_id`` and ``text`` are read.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sampled = np.uint64(min(1.0, 1.4 * (100 - percent) / 100) * (2 ** 64 - 1))
 
     def sets_of(batches):
         for batch, text in text_slices(batches):
-            h, row = shingles(text, width)
-            picked = _mix(h, 8) * _ODD <= sampled
-            ends = np.r_[0, np.cumsum(np.bincount(row[picked], minlength=len(text)))].astype(np.int32)
-            yield pa.RecordBatch.from_pydict(node_columns(h, row, text, batch.column("doc_id")) | {
-                "sample": pa.ListArray.from_arrays(pa.array(ends), pa.array(h[picked].view(np.int64)))})
+            yield pa.RecordBatch.from_pydict(node_columns(*shingles(text, width), text, batch.column("doc_id")))
 
     sets = checkpoint(documents.select("doc_id", "text").mapInArrow(
-        sets_of, f"doc_id {kind}, node long, n long, sample array<long>"), "sets")
-    texts = texts_of(documents, _may_have_partner(sets, percent), width, percent)
+        sets_of, f"doc_id {kind}, node long, n long"), "sets")
+    texts = texts_of(documents, _may_have_partner(documents, sets, width, percent), width, percent)
     signs = texts.select(F.explode("sigs").alias("sig"), "node")
     shared = signs.groupBy("sig").agg(F.min("node").alias("_a"), F.max("node").alias("_z")) \
         .where("_a != _z").select("sig")
     groups = checkpoint(signs.join(shared, "sig").distinct(), "groups")
-    return component_ids(sets.drop("sample"), link_groups(groups, texts.drop("sigs"), width, percent))
+    return component_ids(sets, link_groups(groups, texts.drop("sigs"), width, percent))
 
 
 def keep_one(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
