@@ -116,24 +116,26 @@ def _session_group(key, frames: Iterator[pd.DataFrame], state: GroupState,
             events.append([int(r.seq), _to_us(r.ts), _to_us(r.received_at), r.kind,
                            bool(r.counted), bool(r.is_error),
                            None if pd.isna(r.text) else r.text])
-    inputs = [e[1] for e in events if e[3] == "input"]
-    if not inputs:
-        state.update((json.dumps(events), None, False))
-        return
-    start = min(inputs) if start is None else min(start, min(inputs))
-    end = start + duration_us
-    state.update((json.dumps([e for e in events if e[1] < end]), start, False))
-    # whole milliseconds, rounded up, and never before the current watermark
-    state.setTimeoutTimestamp(max(-(-end // 1000), state.getCurrentWatermarkMs() + 1))
+    # copies are settled first: a later copy of an event may carry another time
+    events = _first_copies(events)
+    start = min((e[1] for e in events if e[3] == "input"), default=None)
+    state.update((json.dumps(events), start, False))
+    if start is not None:
+        # whole milliseconds, rounded up, and never before the current watermark
+        state.setTimeoutTimestamp(max(-(-(start + duration_us) // 1000), state.getCurrentWatermarkMs() + 1))
 
 
-def _final_row(session_id, events, start, duration_us) -> pd.DataFrame:
+def _first_copies(events: list[list]) -> list[list]:
+    """Of the copies of each event, the one that arrived first."""
     best: dict[int, list] = {}
     for e in events:
-        cur = best.get(e[0])
-        if cur is None or e[2] < cur[2]:
+        if e[0] not in best or (e[2], e[1]) < (best[e[0]][2], best[e[0]][1]):
             best[e[0]] = e
-    kept = [e for e in best.values() if e[1] < start + duration_us]
+    return list(best.values())
+
+
+def _final_row(session_id, events, start, duration_us) -> pd.DataFrame:
+    kept = [e for e in events if e[1] < start + duration_us]
     counted = [e for e in kept if e[4]]
     texts = sorted((e for e in kept if e[3] == "input"), key=lambda e: e[0])
     final = texts[-1][6] if texts else None

@@ -79,6 +79,23 @@ def test_session_stream_equals_batch(spark, sf001):
     assert out.exceptAll(want).count() == 0
 
 
+def test_session_starts_at_the_first_copy_of_an_event(spark):
+    # made-up events: a later copy of the first input carries an earlier time
+    at = lambda second: datetime(2026, 3, 1, 12, 0) + timedelta(seconds=second)
+    event = lambda session, seq, ts, text, received: (
+        session, seq, at(ts), "input", None, None, None, None, text, at(received))
+    rows = [event(1, 0, 30, "a", 31), event(1, 1, 80, "ab", 81), event(1, 0, 0, "a", 90)]
+    work = tempfile.mkdtemp(prefix="cohortlens-stream-")
+    for part, some in enumerate([rows[:2], rows[2:], [event(-1, 0, 90_000, "", 90_000)]]):
+        spark.createDataFrame(some, K.EVENT_SCHEMA).write.parquet(f"{work}/src/part={part}")
+    stream = K.read_event_stream(spark, f"{work}/src/*/*.parquet", files_per_trigger=1, base_path=f"{work}/src") \
+        .select(*[f.name for f in K.EVENT_SCHEMA.fields])
+    prompts = spark.createDataFrame([(1, "abc")], "session_id long, prompt string")
+    out = K.run_to_table(K.session_metrics_stream(stream, prompts), f"{work}/out", f"{work}/ck").collect()
+    want = session_results(spark.createDataFrame(rows, K.EVENT_SCHEMA), prompts).first()
+    assert [(r["session_id"], r["cpm"]) for r in out] == [(1, want["cpm"])] == [(1, 2)]
+
+
 def test_run_merge_law(spark, sf0001):
     raw = read_table(spark, sf0001, "expression_values")
     folder = tempfile.mkdtemp(prefix="cohortlens-merge-")
