@@ -98,8 +98,11 @@ def fit(sample: pa.Table, rounds: int = 120, rate: float = 0.1, l1: float = 3e-4
     named = _features(codes.dictionary).dictionary_encode()
     feature = pc.fill_null(named.indices, len(named.dictionary)).to_numpy().reshape(1 + len(STEMS), -1).T
     pairs = np.unique(code.astype(np.int64) * len(y) + doc)
-    seen = np.unique(feature[pairs // len(y)].astype(np.int64) * len(y) + (pairs % len(y))[:, None])
-    known = np.bincount(seen // len(y), minlength=len(named.dictionary) + 1)[:-1] >= MIN_DOCS_PER_WORD
+    docs = np.zeros(len(named.dictionary) + 1, np.int64)
+    for column in feature.T:  # words and beginnings of each length have features of their own
+        seen = np.unique(column[pairs // len(y)].astype(np.int64) * len(y) + pairs % len(y))
+        docs += np.bincount(seen // len(y), minlength=len(docs))
+    known = docs[:-1] >= MIN_DOCS_PER_WORD
     size = int(known.sum())
     feature = np.r_[np.where(known, np.cumsum(known) - 1, size), size][feature]
     per_doc = np.bincount(owner, minlength=len(y)).mean()
