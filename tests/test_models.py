@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from cohortlens.operators import classification, dbscan, kmeans, reduction, regression, tree, umap, ward
+from cohortlens.operators import classification, dbscan, dendrogram, kmeans, reduction, regression, tree, umap, ward
 from cohortlens.operators.dendrogram import dendrogram_layout, leaf_counts
 from cohortlens.sources.tables import (BIOPSY_FEATURES, BLOOM_FEATURES, DISTRICT_FEATURES,
                                        read_table)
@@ -151,6 +151,36 @@ def test_dbscan_matches_brute_force(spark, sf001):
     assert all(got[i] == (int(l), bool(c)) for i, l, c in zip(ids, lab, core))
 
 
+def test_dbscan_with_dense_regions_matches_brute_force(spark):
+    rng = np.random.default_rng(4)
+    blob = lambda x, y, n, r: np.c_[x + r * rng.random(n), y + r * rng.random(n)]
+    # two slabs closer than eps at one corner only, two just out of reach, and stray points
+    X = np.concatenate([blob(0, 0, 150, 1), blob(1.45, 1.45, 150, 1), blob(5, 0, 120, .5),
+                        blob(6.05, 0, 120, .5), rng.random((60, 2)) * 9])
+    X = X[rng.permutation(len(X))]
+    lab, core = brute.dbscan(X, 0.5, 6)
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(X)] + [(9999, None, 1.0)]
+    got = {r["id"]: (r["cluster"], r["is_core"]) for r in dbscan.dbscan(
+        spark.createDataFrame(rows, "id long, x double, y double"), ["x", "y"], 0.5, 6).collect()}
+    assert got == {i: (int(l), bool(c)) for i, (l, c) in enumerate(zip(lab, core))}
+
+
+def test_chain_of_merges_takes_few_rounds(spark, monkeypatch):
+    n, rounds = 1000, []
+    write = dendrogram.checkpoint
+    monkeypatch.setattr(dendrogram, "checkpoint", lambda df, name="step": rounds.append(name) or write(df, name))
+    chain = spark.createDataFrame([(s, n + s - 1 if s else 0, s + 1, float(s), s + 2) for s in range(n - 1)],
+                                  "step long, left long, right long, distance double, size long")
+    assert all(r["size"] == r["step"] + 2 for r in leaf_counts(chain, n).collect())
+    assert len(rounds) <= 12
+    x, lay = 5.0, {r["node"]: r for r in dendrogram_layout(chain, n).collect()}
+    for leaf in range(1, n):
+        x = (x + 5.0 + 10 * leaf) / 2
+        assert lay[leaf]["rank"] == leaf and math.isclose(lay[n + leaf - 1]["x"], x)
+    flat = {r["leaf"]: r["cluster"] for r in dendrogram.cut_tree(chain, n, 3).collect()}
+    assert flat == {leaf: max(0, leaf - n + 3) for leaf in range(n)}
+
+
 def test_umap_graph_matches_numpy(spark, sf001):
     b, X, ids = _blooms(spark, sf001)
     Z = (X - X.mean(0)) / np.where(X.std(0) == 0, 1, X.std(0))
