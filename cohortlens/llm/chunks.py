@@ -1,12 +1,16 @@
-"""Repeated passages: strings of at least ``MIN_RUN`` bytes that occur in several places.
-
-Of every ``MIN_RUN``-byte string the least 16-byte hash among its first ``_WINDOW`` places is
-its anchor, so equal strings have equal anchors wherever they stand. The strings of one text
-that share an anchor form a stretch, and the text after the anchor that they all hold is its
-core. Strings whose core occurs once are unique. Stretches that are equal as a whole are
-repeated; of the different stretches of one core one place each is cut out, and its strings
-are compared one by one. So passages are found to the byte, whatever surrounds them. The first
-place of each string, by document id and position, stays and the others can be removed.
+"""Repeated passages by content-defined chunking: strings of ``MIN_RUN`` bytes with several places.
+
+A gear hash rolls over the bytes of every text. A place cuts if its hash is the least of a
+window, so cuts depend on the text around them alone, and an insertion moves the chunks next
+to it, not the rest. All strings of ``MIN_RUN`` bytes that look ahead to the same cut form a
+chunk; neighbouring chunks overlap, so that no string is split between two.
+
+Chunks are deduplicated by digest, in two steps. The bytes behind the cut, which all strings of
+the chunk hold, are its core; a chunk whose core occurs once is unique. Chunks that are equal
+as a whole are repeated. Where repeated text meets other text, different chunks share a
+core; one place of each is cut out and their strings are compared with each other, so
+passages are found to the byte. The first place of each string, by document id and position,
+stays and the others can be removed.
 """
 
 from __future__ import annotations
@@ -16,19 +20,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.suffixes import stretches
-from cohortlens.llm.text import text_bytes, text_slices
+from cohortlens.llm.text import list_parts, text_bytes, text_slices
 from cohortlens.session import checkpoint
 
 MIN_RUN = 96
-_WINDOW = 32
+_WINDOW = 48
 _CORE = MIN_RUN - _WINDOW + 1
+_ROLL = 16  # bytes that the gear hash covers
+_GEAR = ((np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(29)) \
+    .astype(np.uint32)
 _SLICE = 1 << 18  # bytes of text whose work arrays fit in a processor's cache
 _FILTER = 1 << 23  # bytes of the bitmap that spares most unique cores the shuffle
+_CROWD = 1000  # different chunks of one core that are compared in one row
+
+
+def gear_cuts(raw: np.ndarray, window: int) -> np.ndarray:
+    """For each place, the next cut: the least gear hash among it and the ``window`` - 1 places behind."""
+    h, span = _GEAR[raw], 1
+    while span < _ROLL:  # each round doubles the bytes that a hash covers
+        h[:-span] = (h[:-span] << np.uint32(span)) + h[span:]
+        span *= 2
+    best = (h.astype(np.uint64) << np.uint64(32)) | np.arange(len(raw), dtype=np.uint64)
+    span = 1
+    while span < window:
+        step = min(span, window - span)
+        best[:-step] = np.minimum(best[:-step], best[step:])
+        span += step
+    return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def _digests(parts: Iterator[bytes]) -> np.ndarray:
@@ -44,7 +68,7 @@ def _cores(view: memoryview, anchor: np.ndarray) -> np.ndarray:
 def _core_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, text in text_slices(batches, max_bytes=_SLICE):
         raw, ends = text_bytes(text)
-        anchor = stretches(raw, ends, MIN_RUN, _WINDOW)[3]
+        anchor = stretches(raw, ends, MIN_RUN, _WINDOW, gear_cuts)[3]
         yield pa.RecordBatch.from_arrays([pa.array(_cores(memoryview(raw), anchor))], ["core"])
 
 
@@ -58,12 +82,12 @@ def _core_filter(cores: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _stretch_rows(bits: np.ndarray):
-    """Rows of the stretches whose core is in the bitmap ``bits``."""
+def _chunk_rows(bits: np.ndarray):
+    """Rows of the chunks whose core is in the bitmap ``bits``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, text in text_slices(batches, max_bytes=_SLICE):
             raw, ends = text_bytes(text)
-            doc, first, last, anchor = stretches(raw, ends, MIN_RUN, _WINDOW)
+            doc, first, last, anchor = stretches(raw, ends, MIN_RUN, _WINDOW, gear_cuts)
             view, digest = memoryview(raw), xxhash.xxh3_64_intdigest
             core = _cores(view, anchor)
             place = core & (8 * _FILTER - 1)
@@ -79,25 +103,62 @@ def _stretch_rows(bits: np.ndarray):
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, text in text_slices(batches):
-        owner, start, piece = [], [], []
-        for row, (t, parts) in enumerate(zip(text.to_pylist(), batch.column("parts").to_pylist())):
-            raw = t.encode()
-            for part in parts:
-                owner.append(row)
-                start.append(part["start"])
-                piece.append(raw[part["start"]:part["end"]])
+        parts, owner = list_parts(batch.column("parts"))
+        start, end, core, crowd = parts.flatten()
+        raws = [t.encode() for t in text.to_pylist()]
+        piece = [raws[row][a:b] for row, a, b in zip(owner.tolist(), start.to_pylist(), end.to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(owner)), start, core, crowd, pa.array(piece, pa.binary())],
+            ["doc_id", "start", "core", "crowd", "piece"])
+
+
+def _strings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The piece of each string of ``MIN_RUN`` bytes, and its place there."""
+    count = np.array([max(0, len(p) - MIN_RUN + 1) for p in pieces], np.int64)
+    owner = np.repeat(np.arange(len(count)), count)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that several pieces of one core hold; each row lists the pieces of a core."""
+    digest = xxhash.xxh3_64_intdigest
+    for batch in batches:
+        parts, core = list_parts(batch.column("pieces"))
+        docs, begin, piece = parts.flatten()
+        pieces = piece.to_pylist()
+        owner, shift = _strings(pieces)
+        if not len(owner):
+            continue
+        text = np.array([digest(pieces[p][i:i + MIN_RUN]) for p, i in zip(owner.tolist(), shift.tolist())],
+                        np.uint64)
+        start = begin.to_numpy()[owner] + shift
+        rank = pc.rank(docs, tiebreaker="dense").to_numpy()[owner]
+        order = np.lexsort([start, rank, text, core[owner]])
+        t, c = text[order], core[owner][order]
+        new = np.r_[True, (t[1:] != t[:-1]) | (c[1:] != c[:-1])]
+        head = np.flatnonzero(new)
+        size = np.diff(np.r_[head, len(order)])
+        first, often = np.empty_like(order), np.empty(len(order), bool)
+        first[order], often[order] = np.repeat(order[head], size), np.repeat(size > 1, size)
+        at = np.flatnonzero(often)
+        if not len(at):
+            continue
+        # strings one byte apart whose first places are also one byte apart make one run
+        f = first[at]
+        go = (np.diff(at) == 1) & (np.diff(owner[at]) == 0) & (np.diff(rank[f]) == 0) & (np.diff(start[f]) == 1)
+        a = np.flatnonzero(np.r_[True, ~go])
+        z = np.r_[a[1:], len(at)] - 1
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(start, pa.int32()),
-             pa.array(piece, pa.binary())], ["doc_id", "start", "piece"])
+            [docs.take(pa.array(owner[at[a]])), pa.array(start[at[a]].astype(np.int32)),
+             pa.array((start[at[z]] + MIN_RUN).astype(np.int32)), docs.take(pa.array(owner[f[a]])),
+             pa.array(start[f[a]].astype(np.int32))], ["doc_id", "start", "end", "first_id", "first_start"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pieces = batch.column("piece").to_pylist()
-        count = np.array([max(0, len(p) - MIN_RUN + 1) for p in pieces], np.int64)
-        owner = np.repeat(np.arange(len(count)), count)
-        shift = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        both = _digests(p[i:i + MIN_RUN] for p, n in zip(pieces, count.tolist()) for i in range(n))
+        owner, shift = _strings(pieces)
+        both = _digests(pieces[p][i:i + MIN_RUN] for p, i in zip(owner.tolist(), shift.tolist()))
         start = batch.column("start").to_numpy()[owner] + shift
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(owner)), pa.array(start.astype(np.int32)),
@@ -117,23 +178,28 @@ def repeated_places(documents: DataFrame) -> DataFrame:
                        .agg(F.count("*").alias("_n")).where("_n > 1").select("core"), "cores")
     # written first, so that the joins below can split a text with very many places
     places = checkpoint(long.mapInArrow(
-        _stretch_rows(_core_filter(often)), f"doc_id {kind}, start int, end int, core long, whole long")
-        .join(often, "core"), "stretches")
+        _chunk_rows(_core_filter(often)), f"doc_id {kind}, start int, end int, core long, whole long")
+        .join(often, "core"), "chunks")
     spot = F.struct("doc_id", "start", "end")
     kinds = checkpoint(places.groupBy("core", "whole").agg(F.min(spot).alias("_a"),
                                                          F.max(spot).alias("_z")), "kinds")
     first = [F.col("_a.doc_id").alias("first_id"), F.col("_a.start").alias("first_start")]
     equal = places.join(kinds.where("_a != _z").select("core", "whole", *first), ["core", "whole"])
-    # of a core with different stretches, the strings of one place each are compared
-    mixed = kinds.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1").select("core")
-    parts = kinds.join(mixed, "core").select("_a.*").groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("parts"))
+    # of a core with different chunks, the strings of one place each are compared
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("_n")).where("_n > 1") \
+        .select("core", (F.col("_n") > _CROWD).alias("crowd"))
+    parts = kinds.join(mixed, "core").groupBy("_a.doc_id").agg(
+        F.collect_set(F.struct("_a.start", "_a.end", "core", "crowd")).alias("parts"))
     pieces = checkpoint(long.join(parts, "doc_id").mapInArrow(
-        _cut_pieces, f"doc_id {kind}, start int, piece binary"), "pieces")
-    strings = pieces.mapInArrow(_string_rows, f"doc_id {kind}, start int, end int, h1 long, h2 long")
+        _cut_pieces, f"doc_id {kind}, start int, core long, crowd boolean, piece binary"), "pieces")
+    place = f"doc_id {kind}, start int, end int, first_id {kind}, first_start int"
+    few = pieces.where("not crowd").groupBy("core").agg(
+        F.collect_set(F.struct("doc_id", "start", "piece")).alias("pieces")).select("pieces").mapInArrow(_compare, place)
+    # a core with very many chunks, such as a line that most documents hold, is dealt by string
+    strings = pieces.where("crowd").mapInArrow(_string_rows, f"doc_id {kind}, start int, end int, h1 long, h2 long")
     shared = strings.groupBy("h1", "h2").agg(F.min(spot).alias("_a"), F.max(spot).alias("_z")) \
         .where("_a != _z").select("h1", "h2", *first)
-    return equal.drop("core", "whole").unionByName(
+    return equal.drop("core", "whole").unionByName(few).unionByName(
         strings.join(shared, ["h1", "h2"]).drop("h1", "h2"))
 
 

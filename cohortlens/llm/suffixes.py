@@ -51,13 +51,16 @@ def _least_gram(raw: np.ndarray, window: int) -> np.ndarray:
     return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def stretches(raw: np.ndarray, ends: np.ndarray, length: int = LENGTH, window: int = WINDOW
-              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first and last start, and anchor of each stretch, as places in ``raw``."""
+def stretches(raw: np.ndarray, ends: np.ndarray, length: int = LENGTH, window: int = WINDOW,
+              anchors=_least_gram) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first and last start, and anchor of each stretch, as places in ``raw``.
+
+    ``anchors(raw, window)`` picks each place's anchor among it and the next ``window`` - 1.
+    """
     if len(raw) < length:
         return (np.zeros(0, np.int64),) * 4
     with np.errstate(over="ignore"):
-        anchor = _least_gram(raw, window)
+        anchor = anchors(raw, window)
     doc = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     start = np.flatnonzero(np.arange(len(raw)) + length <= ends[doc + 1])
     if not len(start):

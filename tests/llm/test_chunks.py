@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from cohortlens.llm import chunks
 
 
@@ -34,7 +37,9 @@ def test_repeats_within_one_text_and_no_rows(spark):
     assert chunks.repeated_passages(docs.limit(0)).collect() == []
 
 
-def test_short_passages_and_long_blocks_of_one_line_are_found_to_the_byte(spark):
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_short_passages_and_long_blocks_of_one_line_are_found_to_the_byte(spark, monkeypatch, crowd):
+    monkeypatch.setattr(chunks, "_CROWD", crowd)
     rng = random.Random(8)
     prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
     texts = []
@@ -68,3 +73,12 @@ def test_short_passages_and_long_blocks_of_one_line_are_found_to_the_byte(spark)
     left = {r["doc_id"]: r["text"] for r in chunks.remove_repeats(docs, found).collect()}
     assert not any("\ufffd" in t for t in left.values())
     assert left[len(texts) - 1] == "èèè"
+
+
+def test_an_insertion_moves_only_the_cuts_beside_it():
+    text = bytes(random.Random(2).choices(range(97, 123), k=5000))
+    cuts = lambda t: set(chunks.gear_cuts(np.frombuffer(t, np.uint8), 48).tolist())
+    before, after = cuts(text), cuts(text[:2000] + b"inserted" + text[2000:])
+    moved = {c if c < 2000 else c + 8 for c in before}
+    assert len(before) > 150
+    assert all(1900 < c < 2060 for c in moved ^ after)
