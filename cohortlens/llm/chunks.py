@@ -203,6 +203,48 @@ def repeated_places(documents: DataFrame) -> DataFrame:
         strings.join(shared, ["h1", "h2"]).drop("h1", "h2"))
 
 
+def _highest_before(row: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The highest ``end`` of the entries before each one in its row, -1 for the first."""
+    top = int(end.max(initial=0)) + 2
+    so_far = np.maximum.accumulate(row * top + end + 1)
+    return np.maximum(np.r_[0, so_far[:-1]] - row * top, 0) - 1
+
+
+def _join_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins each document's sorted places into passages, and those to remove into spans."""
+    for batch in batches:
+        docs, count = batch.column("doc_id"), batch.num_rows
+        parts, row = list_parts(batch.column("places"))
+        start, end, kept, first = parts.flatten()
+        start, end, first = (c.to_numpy().astype(np.int64) for c in (start, end, first))
+        code = pa.concat_arrays([docs, kept]).dictionary_encode().indices.to_numpy()
+        own, code = code[:count][row], code[count:]
+
+        new = np.flatnonzero(start > _highest_before(row, end))
+        tops = np.maximum.reduceat(end, new) if len(new) else end
+        n_spans = np.bincount(row[new], minlength=count)
+        n_repeated = np.bincount(row[new], tops - start[new], count)
+
+        later = np.flatnonzero((code != own) | (first != start))
+        last = _highest_before(row[later], end[later])
+        on = end[later] > last  # the others add nothing
+        at, last = later[on], last[on]
+        opens = np.ones(len(at), bool)
+        opens[1:] = (np.diff(row[at]) != 0) | (start[at[1:]] > last[1:]) | (np.diff(code[at]) != 0)
+        head = np.flatnonzero(opens)
+        begin = np.maximum(start[at[head]], last[head])
+        close = end[at[np.r_[head[1:], len(at)] - 1]] if len(at) else end[at]
+        n_removed = np.bincount(row[at[head]], close - begin, count)
+        spans = pa.StructArray.from_arrays(
+            [pa.array(begin.astype(np.int32)), pa.array(close.astype(np.int32)), kept.take(pa.array(at[head]))],
+            ["start", "end", "kept_id"])
+        edges = np.r_[0, np.cumsum(np.bincount(row[at[head]], minlength=count))].astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [docs, *(pa.array(n.astype(np.int64)) for n in (n_spans, n_repeated, n_removed)),
+             pa.ListArray.from_arrays(pa.array(edges), spans)],
+            ["doc_id", "n_spans", "n_repeated", "n_removed", "spans"])
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """One row per document that shares a passage with another place.
 
@@ -214,38 +256,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     places = repeated_places(documents).groupBy("doc_id").agg(F.array_sort(F.collect_set(
         F.struct("start", "end", F.col("first_id").alias("kept_id"), "first_start"))).alias("places"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                passages: list[list[int]] = []
-                cut: list[dict] = []
-                for part in parts:
-                    start, end = part["start"], part["end"]
-                    if passages and start <= passages[-1][1]:
-                        passages[-1][1] = max(passages[-1][1], end)
-                    else:
-                        passages.append([start, end])
-                    if (part["kept_id"], part["first_start"]) == (doc, start):
-                        continue
-                    last = cut[-1]["end"] if cut else -1
-                    if end <= last:
-                        continue
-                    if start <= last and cut[-1]["kept_id"] == part["kept_id"]:
-                        cut[-1]["end"] = end
-                    else:
-                        cut.append({"start": max(start, last), "end": end, "kept_id": part["kept_id"]})
-                out.append({"doc_id": doc, "n_spans": len(passages),
-                            "n_repeated": sum(end - start for start, end in passages),
-                            "n_removed": sum(c["end"] - c["start"] for c in cut), "spans": cut})
-            ids = batch.schema.field("doc_id").type
-            yield pa.RecordBatch.from_pylist(out, pa.schema(
-                [("doc_id", ids), ("n_spans", pa.int64()), ("n_repeated", pa.int64()),
-                 ("n_removed", pa.int64()), ("spans", pa.list_(pa.struct(
-                     [("start", pa.int32()), ("end", pa.int32()), ("kept_id", ids)])))]))
-    return places.mapInArrow(runs, f"doc_id {kind}, n_spans long, n_repeated long, n_removed long, "
-                                   f"spans array<struct<start:int,end:int,kept_id:{kind}>>")
+    return places.mapInArrow(_join_places, f"doc_id {kind}, n_spans long, n_repeated long, n_removed long, "
+                                           f"spans array<struct<start:int,end:int,kept_id:{kind}>>")
 
 
 def remove_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
