@@ -73,6 +73,58 @@ def keystroke_errors(clipped: DataFrame, prompts: DataFrame) -> DataFrame:
                                        F.count_if(wrong).alias("errors"))
 
 
+def _later(value: Column, *keys: str) -> Column:
+    """The nearest later non-NULL ``value`` by ``seq`` among the rows with equal ``keys``."""
+    onward = Window.partitionBy(*keys).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(onward)
+
+
+def error_repairs(clipped: DataFrame, prompts: DataFrame) -> DataFrame:
+    """``session_id, errors, repaired, left_in, removed, median_seconds`` of sessions with prompt and input.
+
+    An error is a counted keystroke other than the prompt's character at its place. The final text
+    decides: it has the right character there, another one, or none. A repair takes until the
+    first later text that is right there. Texts are compared with the one before, and only
+    places that turned right are kept, so an error meets no list of all later texts.
+    """
+    events = clipped.join(prompts, "session_id")
+    char = lambda text, pos: F.when(pos >= 0, F.substring(text, pos + 1, F.lit(1))).otherwise("")
+    texts = events.where("kind = 'input'").select("session_id", "seq", "ts", "prompt", F.coalesce("text", F.lit("")).alias("text"))
+    expected = char(F.col("prompt"), F.col("pos"))
+    errors = events.where(counted_keystroke() & F.col("pos").isNotNull() & (F.col("key") != expected)) \
+        .select("session_id", "seq", "ts", "pos", expected.alias("expected"))
+    finals = texts.groupBy("session_id").agg(F.max_by("text", "seq").alias("final"))
+    found = char(F.col("final"), F.col("pos"))
+    judged = finals.join(errors, "session_id", "left").select(
+        "session_id", "seq", "ts", "pos", "expected",
+        F.when(F.col("seq").isNotNull(), F.when(found == "", "removed").when(found == F.col("expected"), "repaired")
+               .otherwise("left_in")).alias("fate"))
+    repaired = judged.where("fate = 'repaired'").drop("fate")
+
+    # the next text after an error may have been right at that place all along
+    text = F.struct("seq", "ts", "text")
+    following = texts.select("session_id", "seq", "ts", text.alias("input")) \
+        .unionByName(repaired.select("session_id", "seq", "ts", "pos", "expected"), allowMissingColumns=True) \
+        .withColumn("next", _later(F.col("input"), "session_id")).where("pos is not null")
+    at_once = following.where(char(F.col("next.text"), F.col("pos")) == F.col("expected")) \
+        .select("session_id", "pos", "next.seq", "next.ts")
+    before = F.lag("text", 1, "").over(Window.partitionBy("session_id").orderBy("seq"))
+    chars = lambda c: F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    turned = F.filter(
+        F.transform(F.arrays_zip(chars("text").alias("now"), chars("prompt").alias("want"), chars("before").alias("was")),
+                    lambda c, i: F.when((c["now"] == c["want"]) & ~c["was"].eqNullSafe(c["want"]), i)),
+        lambda i: i.isNotNull())
+    righted = texts.withColumn("before", before).select("session_id", F.explode(turned).alias("pos"), "seq", "ts")
+    marks = righted.unionByName(at_once).distinct().withColumn("righted", F.col("ts"))
+    seconds = (F.unix_micros("until") - F.unix_micros("ts")) / 1e6
+    times = marks.unionByName(repaired.drop("expected"), allowMissingColumns=True) \
+        .withColumn("until", _later(F.col("righted"), "session_id", "pos")).where("righted is null") \
+        .groupBy("session_id").agg(F.median(seconds).alias("median_seconds"))
+    fates = judged.groupBy("session_id").agg(F.count("fate").alias("errors"), *(
+        F.count_if(F.col("fate") == f).alias(f) for f in ("repaired", "left_in", "removed")))
+    return fates.join(times, "session_id", "left")
+
+
 def mismatch_count(text: Column, prompt: Column) -> Column:
     """Positions i below the text's length whose character differs from the prompt's."""
     n = F.char_length(text)

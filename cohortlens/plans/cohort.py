@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import parse_decimal
-from cohortlens.operators import expression, frames, markers, plotdata, stats, survival
+from cohortlens.operators import expression, frames, hazards, markers, plotdata, stats, survival
 from cohortlens.operators.classification import accuracy
 from cohortlens.operators.numbering import dense_index
 from cohortlens.session import checkpoint
@@ -265,17 +265,58 @@ def expression_run_merge(spark, data_dir, path: str | None = None):
     return merge_runs(_raw(spark, data_dir), table)
 
 
-def cohort_survival(spark, data_dir):
-    """Survival curve of every cohort: who was at risk and who died on each day, by patient."""
+def _patient_days(spark, data_dir):
+    """``cancer_type, patient_id, day, died``: when each patient died or was last seen alive."""
     days = lambda c: F.when(parse_decimal(c).between(0, 1e300), parse_decimal(c))
     patients = _meta(spark, data_dir).where("cancer_type is not null") \
         .groupBy("cancer_type", "patient_id").agg(
             F.min(days("days_to_death")).alias("_death"), F.max(days("days_to_last_followup")).alias("_seen"),
             F.coalesce(F.max(F.col("vital_status") == "Dead"), F.lit(False)).alias("_dead"))
     known = patients.where("_death is not null or (_seen is not null and not _dead)")
-    return survival.survival_curve(known.select(
-        "cancer_type", F.coalesce("_death", "_seen").alias("day"), F.col("_death").isNotNull().alias("died")),
-        "cancer_type")
+    return known.select("cancer_type", "patient_id", F.coalesce("_death", "_seen").alias("day"),
+                        F.col("_death").isNotNull().alias("died"))
+
+
+def cohort_survival(spark, data_dir):
+    """Survival curve of every cohort: who was at risk and who died on each day, by patient."""
+    return survival.survival_curve(_patient_days(spark, data_dir), "cancer_type")
+
+
+def _with_days(values, days):
+    """Mean ``x`` of each patient and trait, with the patient's cohort as stratum and its days."""
+    means = values.where("x is not null").groupBy("trait", "cancer_type", "patient_id").agg(F.avg("x").alias("x"))
+    same = means["cancer_type"] == days["cancer_type"], means["patient_id"].eqNullSafe(days["patient_id"])
+    return means.join(days, [*same]).select("trait", days["cancer_type"].alias("stratum"), "day", "died", "x")
+
+
+def survival_risk_factors(spark, data_dir):
+    """Hazard ratio of each clinical trait, comparing patients within their own cohort."""
+    def number(c):
+        value = parse_decimal(c, allow_infinity=False)
+        return F.when(F.abs(value) < float("inf"), value)
+    numeral = F.regexp_extract("pathologic_stage", "^Stage (IV|III|II|I)[A-Za-z]?$", 1)
+    traits = {
+        "age": F.coalesce(number("age_at_diagnosis"), number("age_at_initial_pathologic_diagnosis")),
+        "male": F.when(F.col("gender") == "MALE", 1.0).when(F.col("gender") == "FEMALE", 0.0),
+        "stage": F.when(numeral == "IV", 4.0).when(numeral != "", F.length(numeral).cast("double")),
+        "platelet_count": number("platelet_count"), "ecog_score": number("ecog_score"),
+        "tobacco_smoking_age_started": number("tobacco_smoking_age_started")}
+    values = _meta(spark, data_dir).where("cancer_type is not null").select(
+        "cancer_type", "patient_id", F.inline(F.array(*(
+            F.struct(F.lit(t).alias("trait"), x.alias("x")) for t, x in traits.items()))))
+    fits = hazards.cox_fits(_with_days(values, _patient_days(spark, data_dir)))
+    names = spark.createDataFrame([(t,) for t in traits], "trait string")
+    return names.join(F.broadcast(fits), "trait", "left").fillna(0, ["patients", "deaths"])
+
+
+def survival_marker_features(spark, data_dir):
+    """Every feature tested for going with earlier or later death within cohorts, with adjusted probabilities."""
+    samples = _meta(spark, data_dir).where("cancer_type is not null") \
+        .select("sample_id", "cancer_type", "patient_id")
+    values = _cells(spark, data_dir).where(F.abs("value") < float("inf")).join(samples, "sample_id") \
+        .select(F.col("feature").alias("trait"), "cancer_type", "patient_id", F.col("value").alias("x"))
+    return hazards.score_tests(_with_days(values, _patient_days(spark, data_dir))) \
+        .withColumnRenamed("trait", "feature")
 
 
 def cohort_marker_features(spark, data_dir):

@@ -3,13 +3,17 @@ and an exact tree on the biopsies, with their scores and scoring grids."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import functions as F
 
 from cohortlens.operators import classification as cls
-from cohortlens.operators import frames, pairsearch, plotdata, regression, stats, tree
+from cohortlens.operators import forest, frames, pairsearch, plotdata, regression, stats, tree
 from cohortlens.sources.tables import (BIOPSY_FEATURES, DISTRICT_FEATURES, DISTRICT_TARGET,
                                        read_table)
 
+log = logging.getLogger(__name__)
+
 BIOPSY_PAIR = ["mean_radius", "mean_smoothness"]
 DIAGNOSIS_NAMES = {0: "malignant", 1: "benign"}
 CLASS_NAMES = ["malignant", "benign"]
@@ -185,3 +189,19 @@ def classification_workflow(spark, data_dir):
 def feature_pair_search(spark, data_dir):
     """Accuracy of the logistic model and the depth-3 tree on every pair of biopsy features."""
     return pairsearch.pair_search(_biopsies(spark, data_dir), BIOPSY_FEATURES, "diagnosis")
+
+
+def house_value_prediction(spark, data_dir, folds: int = 5):
+    """Every district's house value as told by a model that never saw the district.
+
+    Districts are dealt into ``folds`` by id. The fit of the model and that of least squares on the
+    same folds are logged.
+    """
+    # values fall with the distance from a coast that runs askew, while trees split along axes
+    districts = _districts(spark, data_dir).withColumn("fold", F.pmod("id", F.lit(folds)).cast("int")) \
+        .withColumn("across", F.col("latitude") + F.col("longitude")) \
+        .withColumn("along", F.col("latitude") - F.col("longitude"))
+    answers = forest.predict_values(districts, "id", DISTRICT_FEATURES, DISTRICT_TARGET, folds, ("across", "along"))
+    fits = [regression.r2_score(answers, DISTRICT_TARGET, c).first()["r2"] for c in ("predicted", "linear")]
+    log.info("r2 %s, least squares %s", *fits)
+    return answers.select("id", "fold", DISTRICT_TARGET, "predicted")

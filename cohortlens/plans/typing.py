@@ -6,6 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import sessions as S
+from cohortlens.operators.numbering import dense_index
+from cohortlens.session import checkpoint
 from cohortlens.sources.store import write_table
 from cohortlens.sources.tables import read_table
 
@@ -48,6 +50,30 @@ def keystroke_confusions(spark, data_dir, duration_s: int = 60):
     return pairs.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("expected")))
 
 
+def keystroke_repairs(spark, data_dir, duration_s: int = 60):
+    """What became of each session's typing errors by the end, and how long a repair took."""
+    prompts = _prompts(spark, data_dir).groupBy("session_id").agg(F.min("prompt").alias("prompt"))
+    return S.error_repairs(S.clip_sessions(S.dedupe_events(_events(spark, data_dir)), duration_s), prompts)
+
+
+def typist_progress(spark, data_dir, duration_s: int = 60):
+    """Each user's first, last and best speed, and the trends of speed and errors over the tests.
+
+    Tests are numbered across all users by range partitions, so a user with very many is no
+    single task's work.
+    """
+    tests = session_throughput(spark, data_dir, duration_s).select("session_id", "cpm", "raw_rate") \
+        .join(read_table(spark, data_dir, "typing_sessions").select("session_id", "user_id", "created_at"),
+              "session_id")
+    # numbers run on from user to user, which moves no slope
+    numbered = dense_index(checkpoint(tests, "tests"), ["user_id", "created_at", "session_id"], "test")
+    trend = lambda c: F.when(F.count("*") > 1, F.regr_slope(F.col(c), F.col("test")))
+    return numbered.groupBy("user_id").agg(
+        F.count("*").alias("tests"), F.min_by("cpm", "test").alias("first_cpm"),
+        F.max_by("cpm", "test").alias("last_cpm"), F.max("cpm").alias("best_cpm"),
+        trend("cpm").alias("cpm_trend"), trend("raw_rate").alias("error_trend"))
+
+
 def text_mismatch_rate(spark, data_dir, duration_s: int = 60):
     m = S.session_metrics(_events(spark, data_dir), _prompts(spark, data_dir), duration_s)
     return m.select("session_id", "length", "wrong",
