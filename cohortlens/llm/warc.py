@@ -198,8 +198,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string(),
                                                             pa.string(), pa.int64()))],
                 ["record_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-    # a frame holds about a megabyte, so the offsets of one frame are few
-    frames = index.groupBy("archive", "frame").agg(
+    # a frame holds about a megabyte, so the offsets of one frame are few; index rows are tiny next to
+    # the records behind them, so a stated number of partitions keeps Spark from merging them
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.repartition(parts, "archive", "frame").groupBy("archive", "frame").agg(
         F.array_sort(F.collect_list("frame_offset")).alias("offsets"))
     return frames.mapInArrow(read, "record_id long, payload_bytes long, payload_digest string, "
                                    "record_type string, refers_to long")
