@@ -12,13 +12,11 @@ the pair whose smaller lowest-leaf number is least, then the other one.
    (height, lower low leaf, other low leaf), and all reciprocal pairs merge.
    Ward's distance is reducible, so this yields the same merges as the greedy
    one-at-a-time algorithm; sorting merges by that order recovers the steps.
-3. The neighbour search is a grid-cell equi-join whose side grows until the
-   best candidate is certified: a height is never below the centroid distance,
-   so a best height not above the cell side cannot be beaten by a cluster
-   outside the adjacent cells.
+3. The neighbour search looks in a cluster's own tile first, and then in those
+   tiles that could hold a cluster to merge at a lower height.
 
-Live clusters are checkpointed every round; only counts and a spacing
-estimate reach the Spark driver.
+Live clusters are checkpointed every round; only counts, a small sample and the
+corners of the tiles reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.neighbors import grid_dims, grid_pairs
 from cohortlens.operators.numbering import dense_index
+from cohortlens.operators.tiles import nearest, tile_cuts, tile_of
 from cohortlens.session import checkpoint
 
 MERGE_COLUMNS = ["step", "left", "right", "distance", "size"]
@@ -67,47 +65,6 @@ def zero_merges(leaves: DataFrame, n: int) -> tuple[DataFrame, DataFrame, int]:
     return merges, clusters, z
 
 
-def _height(sa, sb, d):
-    return F.sqrt(F.lit(2.0) * sa * sb / (sa + sb)) * d
-
-
-def nearest_clusters(live: DataFrame, dims: list[int], s0: float, extent: float,
-                     growth: float = 3.0, width: int | None = None) -> DataFrame:
-    """``(cid, nid, h, k1, k2)``: each live cluster's certified nearest neighbour."""
-    pending = live
-    found = []
-    s = max(s0, 1e-12)
-    while True:
-        final = s >= extent
-        side = s if not final else max(extent, 1e-12) * 1.000001
-        cand = grid_pairs(pending.withColumnRenamed("cid", "id"),
-                          live.withColumnRenamed("cid", "id"), side, dims, width=width) \
-            .where(F.col("qid") != F.col("pid"))
-        cand = cand.select("qid", "pid", _height(F.col("q_size"), F.col("p_size"), F.col("d"))
-                           .alias("h"), F.least("q_low", "p_low").alias("k1"),
-                           F.greatest("q_low", "p_low").alias("k2"))
-        best = cand.groupBy("qid").agg(F.min_by(F.struct("pid", "h", "k1", "k2"),
-                                                F.struct("h", "k1", "k2")).alias("b"))
-        # One pass labels every pending cluster as certified or not.
-        level = pending.select(F.col("cid").alias("qid"), "low", "size", "v") \
-            .join(best, "qid", "left") \
-            .withColumn("ok", F.lit(True) if final else
-                        F.coalesce(F.col("b.h") <= F.lit(s), F.lit(False)))
-        level = checkpoint(level)
-        found.append(level.where("ok").select(
-            F.col("qid").alias("cid"), F.col("b.pid").alias("nid"), "b.h", "b.k1", "b.k2"))
-        if final:
-            break
-        pending = level.where(~F.col("ok")).select(F.col("qid").alias("cid"), "low", "size", "v")
-        if pending.limit(1).count() == 0:
-            break
-        s *= growth
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def greedy_ward(clusters: list[tuple]) -> list[tuple]:
     """Greedy Ward merges of a few clusters ``(cid, low, size, centroid)``.
 
@@ -175,7 +132,6 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
     ``n`` is the number of leaves; new clusters get ids ``n + step``.
     """
     spark = live.sparkSession
-    dims = grid_dims(live.select("v"), d)
     tmp_base = 4 * n
     nlive = live.count()
     # Of each cluster, the largest (h, k1, k2) of the merges in it. Merges are ordered by it and by
@@ -184,36 +140,25 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
     live = live.withColumn("top", F.lit(None).cast(top))
     rnd = 0
     rounds = []
-    # Centroids are convex combinations of points, so the first extent bounds all rounds.
-    stats = live.agg(*[F.min(F.col("v")[j]).alias(f"lo{j}") for j in dims],
-                     *[F.max(F.col("v")[j]).alias(f"hi{j}") for j in dims]).first()
-    extent = max(stats[f"hi{j}"] - stats[f"lo{j}"] for j in dims)
-    s0 = extent / max(nlive, 1) ** (1.0 / len(dims))
+    cut_for = None
     while nlive > max(local_finish, 1):
         rnd += 1
-        # Each search level is already a written table; their union is re-read as is.
-        nn = nearest_clusters(live, dims, s0, extent, width=d)
-        a, b = nn.alias("a"), nn.alias("b")
-        pairs = a.join(b, (F.col("a.cid") == F.col("b.nid")) & (F.col("a.nid") == F.col("b.cid"))
-                       & (F.col("a.cid") < F.col("b.cid"))) \
-            .select(F.col("a.cid").alias("ca"), F.col("a.nid").alias("cb"), F.col("a.h").alias("h"),
-                    F.col("a.k1").alias("k1"), F.col("a.k2").alias("k2"))
-        la = live.select(F.col("cid").alias("ca"), F.col("low").alias("la"),
-                         F.col("size").alias("sa"), F.col("v").alias("va"),
-                         F.col("top").alias("ta"))
-        lb = live.select(F.col("cid").alias("cb"), F.col("low").alias("lb"),
-                         F.col("size").alias("sb"), F.col("v").alias("vb"),
-                         F.col("top").alias("tb"))
-        pairs = pairs.join(la, "ca").join(lb, "cb")
-        a_first = F.col("la") < F.col("lb")
+        if cut_for is None or nlive < cut_for / 2:
+            cuts, cut_for = tile_cuts(live.select(F.col("low").alias("id"), "v"), nlive), nlive
+            live = checkpoint(live.withColumn("tile", tile_of(cuts)))
+        # Clusters go by their lowest leaf: among equal heights the nearest is the one with the
+        # lower such leaf. A pair that is found from both sides is reciprocal.
+        nn = nearest(live.withColumn("id", F.col("low")), 1, d, weighted=True) \
+            .groupBy("qid").agg(F.min(F.struct("d", "pid")).alias("b"))
+        pairs = nn.groupBy(F.least("qid", "b.pid").alias("k1"), F.greatest("qid", "b.pid").alias("k2")) \
+            .agg(F.min("b.d").alias("h"), F.count("*").alias("sides")).where("sides = 2")
+        one = lambda k, x: live.select(F.col("low").alias(k), F.col("cid").alias(f"c{x}"), F.col("size").alias(f"s{x}"),
+                                       F.col("v").alias(f"v{x}"), F.col("top").alias(f"t{x}"))
         tmp = F.lit(tmp_base + (rnd << 50)) + F.monotonically_increasing_id()
-        merged = checkpoint(pairs.select(
-            tmp.alias("cid"),
-            F.when(a_first, F.col("ca")).otherwise(F.col("cb")).alias("left"),
-            F.when(a_first, F.col("cb")).otherwise(F.col("ca")).alias("right"),
+        merged = checkpoint(pairs.join(one("k1", "a"), "k1").join(one("k2", "b"), "k2").select(
+            tmp.alias("cid"), F.col("ca").alias("left"), F.col("cb").alias("right"),
             F.greatest(F.struct("h", "k1", "k2").cast(top), "ta", "tb").alias("top"),
-            F.least("la", "lb").alias("low"),
-            (F.col("sa") + F.col("sb")).alias("size"),
+            F.col("k1").alias("low"), (F.col("sa") + F.col("sb")).alias("size"),
             F.zip_with("va", "vb", lambda x, y: (x * F.col("sa") + y * F.col("sb")) /
                        (F.col("sa") + F.col("sb"))).alias("v")))
         m = merged.count()
@@ -223,10 +168,8 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
         gone = merged.select(F.col("left").alias("cid")).unionByName(
             merged.select(F.col("right").alias("cid")))
         live = checkpoint(live.join(gone, "cid", "left_anti")
-                          .unionByName(merged.select("cid", "low", "size", "v", "top")))
+                          .unionByName(merged.select("cid", "low", "size", "v", "top", tile_of(cuts).alias("tile"))))
         nlive -= m
-        q = nn.agg(F.percentile_approx("h", 0.75).alias("q")).first()["q"]
-        s0 = q if q and q > 0 else s0
     if nlive > 1:
         rest = live.collect()
         tops = {r["cid"]: tuple(r["top"] or ()) for r in rest}

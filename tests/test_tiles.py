@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from cohortlens.operators import tiles
 from cohortlens.operators.neighbors import grid_pairs
+from tests import brute
 
 
 def _tiled(spark, monkeypatch, rows, schema):
@@ -53,3 +55,16 @@ def test_search_sends_no_multiplied_rows_to_every_task(spark):
                         .selectExpr("id", "cast(v AS array<double>) AS v"))
     plan = grid_pairs(points, points, 1.0, [0, 1, 2, 3], width=4)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("decimals", [1, 6])
+def test_ward_across_tiles_matches_greedy(spark, monkeypatch, decimals):
+    from cohortlens.operators.ward import ward_linkage
+    monkeypatch.setattr(tiles, "TILE", 12)
+    x = np.random.default_rng(decimals).normal(0, 1, (90, 2)).round(decimals)
+    rows = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, x double, y double")
+    got = sorted(tuple(r) for r in ward_linkage(rows, ["x", "y"], local_finish=20).collect())
+    want = brute.greedy_ward(x)
+    assert np.allclose([g[3] for g in got], [w[3] for w in want])
+    if decimals > 1:
+        assert [g[:3] for g in got] == [w[:3] for w in want]
