@@ -156,3 +156,18 @@ def test_strict_lookups_name_the_missing(spark):
         frames.lookup_samples(meta, keys, ["age"], strict=True)
     with pytest.raises(KeyError, match="no measurements: q"):
         frames.subset_samples(meta, keys, strict=True)
+
+
+def test_adjusting_probabilities_reads_the_tests_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(p):
+        read.add(1)
+        return p
+
+    rows = spark.createDataFrame([("a", 0.01), ("a", 0.04), ("a", None), ("b", 0.5)], "kind string, p double")
+    once = F.udf(seen, "double").asNondeterministic()
+    got = markers.adjust_p(rows.select("kind", once("p").alias("p_value")), "kind").collect()
+    assert sorted((r["kind"], r["p_value"] or 0, r["q_value"]) for r in got if r["q_value"]) == [
+        ("a", 0.01, 0.02), ("a", 0.04, 0.04), ("b", 0.5, 0.5)]
+    assert len(got) == read.value == 4
