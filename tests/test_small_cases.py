@@ -186,3 +186,15 @@ def test_running_counts_across_chunks(spark):
     assert got[(1, 1, 3.0)] == (5.0, 1, 0, 3, 0) and got[(1, 1, 9.0)] == (None, 3, 0, 3, 0)
     assert got[(2, 0, 7.0)] == (None, 2, 1, 2, 1)
     assert len(got) == 44
+
+
+def test_a_written_step_takes_one_job(spark):
+    from cohortlens.session import checkpoint
+    context = spark.sparkContext
+    context.setJobGroup("one-step", "a step of an iterative job")
+    try:
+        step = checkpoint(spark.range(5))
+        jobs = context.statusTracker().getJobIdsForGroup("one-step")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1 and step.count() == 5
