@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.numbering import dense_index
 from cohortlens.operators.tiles import nearest, tile_cuts, tile_of
-from cohortlens.session import checkpoint
+from cohortlens.session import checkpoint, join_large
 
 MERGE_COLUMNS = ["step", "left", "right", "distance", "size"]
 
@@ -46,11 +46,11 @@ def zero_merges(leaves: DataFrame, n: int) -> tuple[DataFrame, DataFrame, int]:
     groups = checkpoint(leaves.groupBy("v").agg(F.min("leaf").alias("low"),
                                                 F.count("*").alias("gsize")))
     multi = groups.where(F.col("gsize") > 1)
-    members = leaves.join(multi, "v").select("leaf", "low", "gsize")
+    members = join_large(leaves, multi, "v").select("leaf", "low", "gsize")
     pos = dense_index(members, ["low", "leaf"], "pos")
     heads = dense_index(multi.select("low"), ["low"], "hrank")
     starts = pos.where(F.col("leaf") == F.col("low")).select("low", F.col("pos").alias("hpos"))
-    info = checkpoint(pos.join(heads, "low").join(starts, "low"))
+    info = checkpoint(join_large(join_large(pos, heads, "low"), starts, "low"))
     zstep = F.col("pos") - F.col("hrank") - 1
     k = F.col("pos") - F.col("hpos")
     merges = info.where(F.col("leaf") != F.col("low")).select(
@@ -59,7 +59,7 @@ def zero_merges(leaves: DataFrame, n: int) -> tuple[DataFrame, DataFrame, int]:
         F.col("leaf").alias("right"), F.lit(0.0).alias("distance"), (k + 1).alias("size"))
     last = info.where(F.col("leaf") == F.col("low")).select(
         "low", (F.lit(n) + F.col("hpos") + F.col("gsize") - 2 - F.col("hrank")).alias("zcid"))
-    clusters = groups.join(last, "low", "left").select(
+    clusters = join_large(groups, last, "low", "left").select(
         F.coalesce("zcid", "low").alias("cid"), "low", F.col("gsize").alias("size"), "v")
     z = n - groups.count()
     return merges, clusters, z
@@ -155,7 +155,7 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
         one = lambda k, x: live.select(F.col("low").alias(k), F.col("cid").alias(f"c{x}"), F.col("size").alias(f"s{x}"),
                                        F.col("v").alias(f"v{x}"), F.col("top").alias(f"t{x}"))
         tmp = F.lit(tmp_base + (rnd << 50)) + F.monotonically_increasing_id()
-        merged = checkpoint(pairs.join(one("k1", "a"), "k1").join(one("k2", "b"), "k2").select(
+        merged = checkpoint(join_large(join_large(pairs, one("k1", "a"), "k1"), one("k2", "b"), "k2").select(
             tmp.alias("cid"), F.col("ca").alias("left"), F.col("cb").alias("right"),
             F.greatest(F.struct("h", "k1", "k2").cast(top), "ta", "tb").alias("top"),
             F.col("k1").alias("low"), (F.col("sa") + F.col("sb")).alias("size"),
@@ -167,7 +167,7 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
         rounds.append(merged.select("cid", "left", "right", "size", "top.*"))
         gone = merged.select(F.col("left").alias("cid")).unionByName(
             merged.select(F.col("right").alias("cid")))
-        live = checkpoint(live.join(gone, "cid", "left_anti")
+        live = checkpoint(join_large(live, gone, "cid", "left_anti")
                           .unionByName(merged.select("cid", "low", "size", "v", "top", tile_of(cuts).alias("tile"))))
         nlive -= m
     if nlive > 1:
@@ -190,10 +190,10 @@ def ward_rounds(live: DataFrame, n: int, z: int, d: int, local_finish: int = 256
     ordered = checkpoint(dense_index(allm, ["h", "k1", "k2", "size"], "rank"))
     child = ordered.select(F.col("cid").alias("child"),
                            (F.lit(n + z) + F.col("rank")).alias("fid"))
-    out = ordered.join(child.withColumnRenamed("child", "left").withColumnRenamed("fid", "lf"),
-                       "left", "left") \
-        .join(child.withColumnRenamed("child", "right").withColumnRenamed("fid", "rf"),
-              "right", "left") \
+    known = join_large(ordered, child.withColumnRenamed("child", "left").withColumnRenamed("fid", "lf"),
+                       "left", "left")
+    out = join_large(known, child.withColumnRenamed("child", "right").withColumnRenamed("fid", "rf"),
+                     "right", "left") \
         .select((F.lit(z) + F.col("rank")).alias("step"),
                 F.coalesce("lf", "left").alias("left"), F.coalesce("rf", "right").alias("right"),
                 F.col("h").alias("distance"), F.col("size").cast("long").alias("size"))
