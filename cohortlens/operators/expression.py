@@ -91,6 +91,9 @@ def leading_directions(rows: DataFrame, features: int, k: int = 2, accuracy: flo
         block = left[:, spread > 1e-13 * scale][:, :features - basis.shape[1]]
         if not block.shape[1]:
             break
+        # a small remainder is largely rounding error, which leans on the directions so far
+        for _ in range(2):
+            block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
     found[:, sizes <= 1e-14 * max(sizes[0], 0)] = 0
     size = np.abs(found)
     first = np.argmax(size >= size.max(axis=0) * (1 - 1e-9), axis=0)

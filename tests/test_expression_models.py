@@ -47,6 +47,22 @@ def test_sample_map_of_small_tables(spark):
     assert expression.sample_map(cells.limit(0)).collect() == []
 
 
+def test_leading_directions_end_where_samples_are_few(monkeypatch):
+    """The rounding errors left after the last direction must not be taken for new ones."""
+    for samples in (20, 39, 45):
+        x = np.random.default_rng(samples).normal(size=(samples, 700))
+        x -= x.mean(axis=0)
+        passes = iter(range(30))
+
+        def multiply(rows, directions):
+            next(passes)
+            return rows.T @ (rows @ directions)
+        monkeypatch.setattr(expression, "_times_covariance", multiply)
+        found = expression.leading_directions(x, 700)
+        axes = np.linalg.svd(x, full_matrices=False)[2][:2]
+        assert np.allclose(np.abs(axes @ found), np.eye(2), atol=1e-7)
+
+
 def test_cancer_types_are_predicted_from_other_patients(spark, data_root):
     got = cohort.cancer_type_prediction(spark, f"{data_root}/sf0.1").toPandas()
     assert len(got) >= 300 and (got.predicted == got.cancer_type).mean() >= .75
