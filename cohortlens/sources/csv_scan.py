@@ -2,11 +2,11 @@
 
 Wide matrix: one header line (an index label, then one sample id per field)
 and one line per feature. The file is read as text so that its width never
-enters the query plan: each line is split into fields by an Arrow-batched
-pandas function (Python's C ``csv`` parser, which handles quoting), the
-fields are exploded with their positions and joined to the header's
-positions. Any number of samples is handled, and a folder of part files
-works as well as one file.
+enters the query plan: each line is split into fields by Python's C ``csv``
+parser, which handles quoting. Its non-empty fields travel in stretches, a row
+each, which meet the same stretch of the header; only then is there a row per
+cell. Any number of samples is handled, and a folder of part files works as
+well as one file.
 
 Keyed metadata: the header is parsed on the Spark driver (it is one line),
 names are made unique the way pandas does it, and columns are typed from one
@@ -19,8 +19,9 @@ import sys
 
 import csv
 import io
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ from pyspark.sql import types as T
 from cohortlens.functions.numeric import CSV_MISSING_TOKENS, INTEGER_PATTERN, null_tokens, \
     parse_decimal
 
+STRETCH = 128  # fields of a line that travel in one row
 
-# Pandas functions here run in Python workers; ship them by value so that
-# workers need only pandas and PySpark, not this package.
+# Functions here run in Python workers; ship them by value so that
+# workers need only Arrow and PySpark, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -40,9 +42,33 @@ def split_csv_line(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line)), [])
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _split_lines(lines: pd.Series) -> pd.Series:
-    return lines.map(split_csv_line)
+def _stretches(empty: bool) -> Callable:
+    """Splits lines into rows ``first, stretch, pos, text``: the fields after each line's first.
+
+    A row holds the fields of one stretch of a line; ``pos`` counts from the stretch's begin.
+    Empty fields are left out unless ``empty``.
+    """
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, pos, text, ends = [], [], [], [0]
+            for k, line in enumerate(batch.column("value").to_pylist(), 1):
+                fields = split_csv_line(line) if '"' in line else line.split(",")
+                for begin in range(1, len(fields), STRETCH):
+                    part = fields[begin:begin + STRETCH]
+                    at = [i for i, t in enumerate(part) if empty or t]
+                    if at:
+                        rows.append((fields[0], begin // STRETCH))
+                        pos += at
+                        text += [part[i] for i in at]
+                        ends.append(len(pos))
+                if rows and (len(pos) > 200_000 or k == batch.num_rows):
+                    first, stretch = zip(*rows)
+                    yield pa.RecordBatch.from_pydict({
+                        "first": pa.array(first, pa.string()), "stretch": pa.array(stretch, pa.int32()),
+                        "pos": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pos, pa.int32())),
+                        "text": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(text, pa.string()))})
+                    rows, pos, text, ends = [], [], [], [0]
+    return split
 
 
 def scan_matrix_csv(spark: SparkSession, path: str, index_label: str = "",
@@ -51,16 +77,19 @@ def scan_matrix_csv(spark: SparkSession, path: str, index_label: str = "",
 
     The header is the line whose first field equals ``index_label``.
     """
-    fields = spark.read.text(path).where(F.length("value") > 0) \
-        .select(_split_lines(F.col("value")).alias("f"))
-    is_header = F.col("f")[0] == F.lit(index_label)
-    header = fields.where(is_header).select(F.posexplode(F.slice("f", 2, F.size("f")))
-                                            .alias("pos", sample))
-    body = fields.where(~is_header).select(
-        F.col("f")[0].alias(feature),
-        F.posexplode(F.slice("f", 2, F.size("f"))).alias("pos", "text"))
-    cells = body.where(F.col("text") != "").join(header, "pos")
-    return cells.select(feature, sample, F.col("text").cast("double").alias("value"))
+    lines = spark.read.text(path).where(F.length("value") > 0)
+    schema = "first string, stretch int, pos array<int>, text array<string>"
+    # only lines that may be the header are split to find it
+    may_be = F.col("value").startswith(index_label + ",") | F.col("value").startswith('"')
+    header = lines.where(may_be).mapInArrow(_stretches(True), schema) \
+        .where(F.col("first") == index_label).select("stretch", F.col("text").alias("names"))
+    body = lines.mapInArrow(_stretches(False), schema).where(F.col("first") != index_label)
+    names = F.transform("pos", lambda at: F.get("names", at))
+    return body.join(header, "stretch") \
+        .select(F.col("first").alias(feature), F.inline(F.arrays_zip(names.alias("name"), F.col("text")))
+                .alias(sample, "text")) \
+        .where(F.col(sample).isNotNull()) \
+        .select(feature, sample, F.col("text").cast("double").alias("value"))
 
 
 def unique_names(names: list[str]) -> list[str]:

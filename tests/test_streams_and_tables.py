@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.operators import sessions
@@ -120,3 +121,18 @@ def test_results_upsert_writes_changed_sessions_only(spark, sf0001):
     assert stored.count() == first.count()
     table.merge(session_results(raw, prompts))
     assert table.current().exceptAll(session_results(raw, prompts)).count() == 0
+
+
+def test_wide_csv_fields_travel_in_stretches(spark, tmp_path):
+    """Lines wider than one stretch keep every non-empty cell; empty ones cost no row on the way."""
+    from cohortlens.sources import csv_scan
+    n = 3 * csv_scan.STRETCH + 5
+    filled = {"plain": [1, csv_scan.STRETCH, csv_scan.STRETCH + 1, n], "a, b": [2, n - 1], "none": []}
+    quote = lambda name: f'"{name}"' if "," in name else name
+    lines = [",".join(["", *(f"s{k}" for k in range(1, n + 1))])]
+    lines += [",".join([quote(f), *("0.5" if k in at else "" for k in range(1, n + 1))]) for f, at in filled.items()]
+    (tmp_path / "wide.csv").write_text("\n".join(lines) + "\n")
+    cells = csv_scan.scan_matrix_csv(spark, str(tmp_path / "wide.csv"))
+    assert sorted(map(tuple, cells.collect())) == sorted((f, f"s{k}", 0.5) for f, at in filled.items() for k in at)
+    split = csv_scan._stretches(False)([pa.RecordBatch.from_pydict({"value": lines[1:]})])
+    assert sum(len(batch.column("text").flatten()) for batch in split) == 6
