@@ -74,28 +74,27 @@ class KeyedTable:
             batches = [r[0] for r in incoming.select("_batch").distinct().orderBy("_batch")
                        .collect()]
         ordinal = {b: i + 1 for i, b in enumerate(batches)}
-        if order:
-            pick = F.max_by(F.struct(*value_cols), F.struct(*order))
-            incoming = incoming.groupBy(*self.key, "_batch").agg(pick.alias("_r")) \
-                .select(*self.key, "_batch", "_r.*")
         rank_map = F.create_map(*[x for b, i in ordinal.items() for x in (F.lit(b), F.lit(i))])
         cand = incoming.select(*self.key, *value_cols,
                                F.element_at(rank_map, F.col("_batch")).alias("_ord"))
         if stored is not None:
             cur = self.current().select(*self.key, *value_cols).withColumn("_ord", F.lit(0))
             cand = cand.unionByName(cur)
-        w = Window.partitionBy(*self.key).orderBy("_ord")
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        row = F.struct(*value_cols)
+        rows = Window.partitionBy(*self.key)
         if order:
-            best_before = F.max(F.struct(*order)).over(before)
+            # both windows share one sort: the greatest row of each batch, then the best of earlier ones
+            later = F.lead("_ord").over(rows.orderBy("_ord", *order))
+            cand = cand.withColumn("_next", later).where("_next is null or _next > _ord").drop("_next")
+            best_before = F.max(F.struct(*order)).over(
+                rows.orderBy("_ord").rangeBetween(Window.unboundedPreceding, -1))
             keep = best_before.isNull() | (F.struct(*order) > best_before)
         else:
-            prev = F.lag(row).over(w)
-            keep = prev.isNull() | ~row.eqNullSafe(prev)
+            prev = F.lag(F.struct(*value_cols)).over(rows.orderBy("_ord"))
+            keep = prev.isNull() | ~F.struct(*value_cols).eqNullSafe(prev)
         changed = cand.withColumn("_keep", keep).where((F.col("_ord") > 0) & F.col("_keep")) \
             .withColumn("version", F.col("_ord") + F.lit(base)).drop("_ord", "_keep")
-        changed.write.mode("append").partitionBy("version").parquet(self.path)
+        # a version's rows come together first, else every task writes a file for every version
+        changed.hint("rebalance", "version").write.mode("append").partitionBy("version").parquet(self.path)
         return len(batches)
 
     def merge_first(self, incoming: DataFrame, order: Column) -> None:

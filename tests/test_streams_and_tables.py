@@ -136,3 +136,17 @@ def test_wide_csv_fields_travel_in_stretches(spark, tmp_path):
     assert sorted(map(tuple, cells.collect())) == sorted((f, f"s{k}", 0.5) for f, at in filled.items() for k in at)
     split = csv_scan._stretches(False)([pa.RecordBatch.from_pydict({"value": lines[1:]})])
     assert sum(len(batch.column("text").flatten()) for batch in split) == 6
+
+
+def test_a_merge_writes_few_files_for_each_version(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 400 as k", "id div 400 as day", "id as at", "id * 2 as v")
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with much data
+    try:
+        assert table.merge(rows.unionByName(rows).repartition(8), order=["at"], batch_col="day") == 5
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "t").glob("version=*/*.parquet"))) == 5
+    assert {(r["k"], r["at"], r["v"]) for r in table.current().collect()} == {
+        (k, 1600 + k, 3200 + 2 * k) for k in range(400)}
+    assert spark.read.parquet(table.path).count() == 2000
