@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.regression import linear_predictor, ols_fit
 from cohortlens.session import checkpoint
 
+_PART = 100_000  # rows for which a forest's rows are dealt into one part more
+
 
 def predict_values(table: DataFrame, key: str, features: list[str], y: str, folds: int, derived: tuple[str, ...] = (),
                    trees: int = 30, depth: int = 8) -> DataFrame:
@@ -26,7 +28,8 @@ def predict_values(table: DataFrame, key: str, features: list[str], y: str, fold
     forest = RandomForestRegressor(featuresCol="_x", labelCol="_missed", predictionCol="_more", numTrees=trees,
                                    maxDepth=depth, maxBins=64, minInstancesPerNode=5,
                                    featureSubsetStrategy="0.5", seed=7)
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # each part sends its counts of every tree node, feature and bin, so parts follow the rows
+    parts = 8 + rows.count() // _PART
     answers = []
     for fold in range(folds):
         own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)

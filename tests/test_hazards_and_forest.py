@@ -115,3 +115,18 @@ def test_house_values_ignore_their_own_fold(spark):
     changed = houses.withColumn("y", F.when(F.col("fold") == 1, 99.0 * F.rand(1)).otherwise(F.col("y")))
     assert predict(changed.orderBy("y")) == pytest.approx(first, rel=1e-9)
     assert set(predict(houses.where("fold = 1")).values()) == {None}
+
+
+def test_forest_does_not_follow_the_shuffle_setting(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, i % 2, float(a), float(a * a)) for i, a in enumerate(rng.random(80))]
+    houses = spark.createDataFrame(rows, "id long, fold int, a double, y double")
+    found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append({r["id"]: r["predicted"] for r in
+                          forest.predict_values(houses, "id", ["a"], "y", 2, trees=3, depth=3).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == pytest.approx(found[1], rel=1e-9)
