@@ -241,8 +241,8 @@ def texts_of(documents: DataFrame, sets: DataFrame, width: int, percent: int | N
         + (", sigs array<long>" if percent is not None else "")
     first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     return checkpoint(documents.select("doc_id", "text").join(first.select("doc_id"), "doc_id", "left_semi")
-                      .mapInArrow(describe, schema).join(first, ["node", "doc_id"], "left_semi")
-                      .dropDuplicates(["node"]).drop("doc_id"), "texts")
+                      .mapInArrow(describe, schema).drop("doc_id").dropDuplicates(["node"])
+                      .join(first.select("node"), "node", "left_semi"), "texts")  # texts are dealt out by node once
 
 
 def link_groups(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
