@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.similar import component_ids, link_groups, node_columns, shingles, texts_of
+from cohortlens.llm.similar import component_ids, link_groups, node_columns, shingles, texts_of, with_keys
 from cohortlens.llm.text import text_slices
 from cohortlens.session import checkpoint
 
@@ -60,13 +60,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             h, row = shingles(text, width)
             keys = minhash_keys(h, row, len(text))
             ends = pa.array(np.arange(len(text) + 1, dtype=np.int32) * KEYS)
-            yield pa.RecordBatch.from_pydict(node_columns(h, row, text, batch.column("doc_id")) | {
+            yield pa.RecordBatch.from_pydict(node_columns(h, row, batch) | {
                 "one": pa.ListArray.from_arrays(ends, pa.array(keys[:, :KEYS].ravel().view(np.int64))),
                 "two": pa.ListArray.from_arrays(ends, pa.array(keys[:, KEYS:].astype(np.uint32).ravel()
                                                                .view(np.int32)))})
 
-    sets = checkpoint(documents.select("doc_id", "text").mapInArrow(
-        hashed, f"doc_id {kind}, node long, n long, one array<long>, two array<int>"), "sets")
+    sets = checkpoint(with_keys(documents).mapInArrow(
+        hashed, f"doc_id {kind}, text_key long, node long, n long, one array<long>, two array<int>"), "sets")
     # a set travels once for each key of its first collection; pairs are formed where it arrives
     arrived = sets.where("node is not null").dropDuplicates(["node"]) \
         .select("node", "two", F.explode("one").alias("one")).repartition("one")
@@ -75,7 +75,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         arrived.select("node", "one", F.explode("two").alias("two"))
         .withColumn("_a", F.min("node").over(table)).withColumn("_z", F.max("node").over(table))
         .where("_a != _z").select(F.xxhash64("one", "two").alias("sig"), "node").distinct(), "groups")
-    sets = sets.select("doc_id", "node", "n")
+    sets = sets.select("doc_id", "text_key", "node", "n")
     texts = texts_of(documents, sets.join(groups.select("node").distinct(), "node", "left_semi"), width)
     return component_ids(sets, link_groups(groups, texts, width, percent)) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

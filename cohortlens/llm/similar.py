@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.text import list_parts, text_slices
 from cohortlens.operators.neighbors import connected_components
-from cohortlens.session import checkpoint
+from cohortlens.session import checkpoint, join_large
 
 HUBS = 512  # members of a group compared with all others in one round
 _CELLS = 256  # of a sketch
@@ -211,25 +211,28 @@ def _merge_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
                       .select("id", F.coalesce("_top", "label").alias("label")), "labels")
 
 
-def node_columns(h: np.ndarray, row: np.ndarray, text: pa.Array, doc_id: pa.Array) -> dict[str, pa.Array]:
-    """``doc_id, node, n`` of texts with the given shingles; a text without words has no node."""
-    n = np.bincount(row, minlength=len(text))
-    return {"doc_id": doc_id, "node": pa.array(_nodes(h, row, len(text)), mask=n == 0), "n": pa.array(n.astype(np.int64))}
+def with_keys(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, text_key``: what ``node_columns`` takes; the key tells texts with one id apart."""
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+
+def node_columns(h: np.ndarray, row: np.ndarray, batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The columns of ``batch`` but its text, and ``node, n`` by its shingles; a text without words has no node."""
+    n = np.bincount(row, minlength=batch.num_rows)
+    return {c: batch.column(c) for c in batch.schema.names if c != "text"} | {
+        "node": pa.array(_nodes(h, row, batch.num_rows), mask=n == 0), "n": pa.array(n.astype(np.int64))}
 
 
 def texts_of(documents: DataFrame, sets: DataFrame, width: int, percent: int | None = None) -> DataFrame:
-    """One text for each node of ``sets`` (``doc_id, node``), with its sketch for ``link_groups``.
+    """One text for each node of ``sets`` (``doc_id, text_key, node``), with its sketch for ``link_groups``.
 
     With ``percent``, its signatures ``sigs`` come too.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-
     def describe(batches):
         for batch, text in text_slices(batches):
             h, row = shingles(text, width)
             sketch, bits = _sketches(h, row, len(text))
-            columns = node_columns(h, row, text, batch.column("doc_id")) | {
-                "text": text, "sketch": sketch, "bits": bits}
+            columns = node_columns(h, row, batch) | {"text": text, "sketch": sketch, "bits": bits}
             if percent is not None:
                 found, owner = signatures(h, row, len(text), percent)
                 ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(text)))].astype(np.int32)
@@ -237,12 +240,13 @@ def texts_of(documents: DataFrame, sets: DataFrame, width: int, percent: int | N
                 columns["sigs"] = pa.ListArray.from_arrays(pa.array(ends), sigs)
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = f"doc_id {kind}, node long, n long, text string, sketch binary, bits array<long>" \
+    schema = "node long, n long, text string, sketch binary, bits array<long>" \
         + (", sigs array<long>" if percent is not None else "")
-    first = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    return checkpoint(documents.select("doc_id", "text").join(first.select("doc_id"), "doc_id", "left_semi")
-                      .mapInArrow(describe, schema).drop("doc_id").dropDuplicates(["node"])
-                      .join(first.select("node"), "node", "left_semi"), "texts")  # texts are dealt out by node once
+    key = ["doc_id", "text_key"]
+    first = sets.where("doc_id is not null").groupBy("node").agg(F.min(F.struct(*key)).alias("_first")).select("_first.*")
+    # repeated rows meet in the join already, so texts are dealt out once
+    return checkpoint(join_large(with_keys(documents), first, key, "left_semi").dropDuplicates(key)
+                      .select("text").mapInArrow(describe, schema), "texts")
 
 
 def link_groups(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -332,10 +336,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     def sets_of(batches):
         for batch, text in text_slices(batches):
-            yield pa.RecordBatch.from_pydict(node_columns(*shingles(text, width), text, batch.column("doc_id")))
+            yield pa.RecordBatch.from_pydict(node_columns(*shingles(text, width), batch))
 
-    sets = checkpoint(documents.select("doc_id", "text").mapInArrow(
-        sets_of, f"doc_id {kind}, node long, n long"), "sets")
+    sets = checkpoint(with_keys(documents).mapInArrow(
+        sets_of, f"doc_id {kind}, text_key long, node long, n long"), "sets")
     texts = texts_of(documents, _may_have_partner(documents, sets, width, percent), width, percent)
     signs = texts.select(F.explode("sigs").alias("sig"), "node")
     shared = signs.groupBy("sig").agg(F.min("node").alias("_a"), F.max("node").alias("_z")) \

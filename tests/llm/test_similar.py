@@ -63,3 +63,16 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     assert sorted(r["label"] for r in similar.keep_one(docs).collect()) == [2, 3, 4, 5]
     assert similar.keep_one(docs.limit(0)).collect() == []
+
+
+def test_texts_are_dealt_out_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(similar, "checkpoint", lambda df, name: plans.append(df) or df)
+    docs = spark.createDataFrame([(1, "a b c", 0), (1, "a b c", 1), (1, "d e f", 2), (None, "a b c", 3)],
+                                 "doc_id long, text string, node int")
+    sets = similar.with_keys(docs).selectExpr("doc_id", "text_key", "text_key AS node")
+    found = similar.texts_of(docs, sets, 3)
+    assert sorted(r["text"] for r in found.collect()) == ["a b c", "d e f"]
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Initial Plan ==")[-1]
+    assert sum("Exchange" in line for line in plan.splitlines()) == 3  # texts, nodes, first rows
