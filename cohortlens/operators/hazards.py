@@ -22,7 +22,7 @@ _ACCURACY = 1e-10  # of a coefficient, in standard deviations of its trait
 def _standard(patients: DataFrame) -> DataFrame:
     """Add ``z``, the trait in standard deviations from its mean, and that deviation as ``sd``."""
     spread = patients.groupBy("trait").agg(F.avg("x").alias("_mean"), F.stddev_pop("x").alias("_sd"))
-    return patients.join(spread, "trait").withColumn("sd", F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(1.0)) \
+    return patients.join(F.broadcast(spread), "trait").withColumn("sd", F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(1.0)) \
         .withColumn("z", (F.col("x") - F.col("_mean")) / F.col("sd")).drop("_mean", "_sd")
 
 
@@ -66,9 +66,10 @@ def score_tests(patients: DataFrame) -> DataFrame:
     """``trait, patients, deaths, z, p_value, q_value``: does the trait go with earlier death?
 
     ``z`` is positive if it does. It is NULL, with both probabilities, if ``x`` is constant within
-    every risk set. ``q_value`` is adjusted over all traits (Benjamini-Hochberg).
+    every risk set. ``q_value`` is adjusted over all traits (Benjamini-Hochberg). The patients are
+    written once, so that no task has to hold them while it adds up days.
     """
-    sums = risk_sums(_standard(patients), F.lit(1.0))
+    sums = risk_sums(_standard(checkpoint(patients, "patients")), F.lit(1.0))
     tests = sums.select("trait", "patients", "deaths", F.when(
         F.col("information") > 0, F.col("score") / F.sqrt("information")).alias("z"))
     tests = checkpoint(tests.withColumn("p_value", normal_p(F.col("z"))).withColumn("_all", F.lit(1)), "tests")

@@ -311,12 +311,15 @@ def survival_risk_factors(spark, data_dir):
 
 def survival_marker_features(spark, data_dir):
     """Every feature tested for going with earlier or later death within cohorts, with adjusted probabilities."""
-    samples = _meta(spark, data_dir).where("cancer_type is not null") \
-        .select("sample_id", "cancer_type", "patient_id")
-    values = _cells(spark, data_dir).where(F.abs("value") < float("inf")).join(samples, "sample_id") \
-        .select(F.col("feature").alias("trait"), "cancer_type", "patient_id", F.col("value").alias("x"))
-    return hazards.score_tests(_with_days(values, _patient_days(spark, data_dir))) \
-        .withColumnRenamed("trait", "feature")
+    samples, days = _meta(spark, data_dir), _patient_days(spark, data_dir)
+    same = samples["cancer_type"] == days["cancer_type"], samples["patient_id"].eqNullSafe(days["patient_id"])
+    known = checkpoint(samples.join(days, [*same]).select(
+        "sample_id", days["cancer_type"].alias("stratum"), days["patient_id"], "day", "died"), "samples")
+    # dealt out by feature and cohort, a patient's samples meet and so do the patients of a day
+    values = _cells(spark, data_dir).where(F.abs("value") < float("inf")).join(known, "sample_id") \
+        .withColumnRenamed("feature", "trait").repartition("trait", "stratum")
+    patients = values.groupBy("trait", "stratum", "patient_id", "day", "died").agg(F.avg("value").alias("x"))
+    return hazards.score_tests(patients.drop("patient_id")).withColumnRenamed("trait", "feature")
 
 
 def cohort_marker_features(spark, data_dir):

@@ -83,6 +83,19 @@ def test_score_tests_equal_plain_sums(spark):
     assert (got["flat"]["patients"], got["flat"]["deaths"]) == (4, 3)
 
 
+def test_score_tests_sort_no_patients_to_join_them(spark, monkeypatch):
+    """A task that sums up days must not hold its sorted patients besides."""
+    plans, write = [], hazards.checkpoint
+    monkeypatch.setattr(hazards, "checkpoint", lambda df, name: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert hazards.score_tests(table(spark, {"t": invented_patients(1)})).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("which", ["sf0.1", "odd"])
 def test_survival_jobs(spark, data_root, which):
     factors = {r["trait"]: r for r in cohort.survival_risk_factors(spark, f"{data_root}/{which}").collect()}
