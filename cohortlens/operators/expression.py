@@ -15,6 +15,7 @@ from cohortlens.operators.numbering import dense_index
 from cohortlens.session import checkpoint
 
 _BLOCK = 6  # directions that one pass over the matrix multiplies
+_WIDE = 32  # groups whose distances from a sample are summed side by side
 
 
 def centred_rows(cells: DataFrame) -> tuple[DataFrame, int]:
@@ -126,32 +127,38 @@ def predict_groups(cells: DataFrame, samples: DataFrame, group: str, shrink: flo
     feature, drawn towards the mean of all samples as if ``shrink`` of these belonged to it. The
     nearest group wins, distances being measured in each feature's spread within groups, with
     frequent groups ahead of rare ones as in a normal model. Only a sample's non-NULL cells count.
+    ``cells`` are read twice, so they are best written before.
     """
-    known = checkpoint(cells.where(F.col("value").isNotNull()).join(samples, "sample_id")
-                       .select("sample_id", "feature", "value", "fold", group), "cells")
+    known = cells.where(F.col("value").isNotNull()).join(samples, "sample_id")
     # sums of the other folds: all folds less one's own
     parts = known.groupBy("feature", group, "fold").agg(F.count("*").alias("n"), F.sum("value").alias("s"),
                                                         F.sum(F.col("value") * F.col("value")).alias("q"))
     folds = samples.select("fold").distinct()
     others = folds.withColumnRenamed("fold", "test").join(F.broadcast(folds), F.col("test") != F.col("fold"))
-    means = parts.join(F.broadcast(others), "fold").groupBy("test", "feature", group) \
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"))
+    means = checkpoint(parts.join(F.broadcast(others), "fold").groupBy("test", "feature", group)
+                       .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q")), "means")
     overall = means.groupBy("test", "feature").agg(
         (F.sum("s") / F.sum("n")).alias("m"),
         (F.sum(F.col("q") - F.col("s") * F.col("s") / F.col("n")) / F.sum("n")).alias("v"))
-    sizes = samples.join(F.broadcast(others), "fold").groupBy("test", group).agg(F.count("*").alias("size"))
-    # one entry per group that the other folds hold, also where it lacks the feature
-    centres = overall.join(F.broadcast(sizes), "test").join(means, ["test", "feature", group], "left") \
-        .withColumn("c", (F.coalesce("s", F.lit(0.0)) + shrink * F.col("m")) / (F.coalesce("n", F.lit(0)) + shrink)) \
-        .groupBy("test", "feature", "v").agg(F.collect_list(F.struct(group, "c")).alias("centres"))
-    spread = F.greatest("v", F.lit(1e-6))
-    away = known.select("sample_id", "feature", "value", F.col("fold").alias("test")) \
-        .join(centres, ["test", "feature"]) \
-        .select("sample_id", "test", "value", spread.alias("v"), F.inline("centres")) \
-        .groupBy("sample_id", "test", group) \
-        .agg(F.sum((F.col("value") - F.col("c")) * (F.col("value") - F.col("c")) / F.col("v")).alias("d"))
+    # the groups that the other folds hold, numbered: one row per fold and group
+    at = F.row_number().over(Window.partitionBy("test").orderBy(group)) - 1
+    sizes = checkpoint(samples.where(F.col(group).isNotNull()).join(F.broadcast(others), "fold")
+                       .groupBy("test", group).agg(F.count("*").alias("size"))
+                       .select("test", group, "size", F.floor(at / _WIDE).alias("part"), (at % _WIDE).alias("at")), "sizes")
+    # one entry per such group, also where it lacks the feature
+    centres = checkpoint(
+        overall.join(F.broadcast(sizes), "test").join(means, ["test", "feature", group], "left")
+        .withColumn("c", (F.coalesce("s", F.lit(0.0)) + shrink * F.col("m")) / (F.coalesce("n", F.lit(0)) + shrink))
+        .groupBy("test", "feature", "part", F.greatest("v", F.lit(1e-6)).alias("v"))
+        .agg(F.array_sort(F.collect_list(F.struct("at", "c")))["c"].alias("c")), "centres")
+    away = [F.col("value") - F.get("c", F.lit(i)) for i in range(_WIDE)]
+    sums = checkpoint(
+        known.select("sample_id", "feature", "value", F.col("fold").alias("test"))
+        .join(centres, ["test", "feature"], "left").groupBy("sample_id", "test", "part")
+        .agg(*(F.sum(x * x / F.col("v")).alias(f"d{i}") for i, x in enumerate(away))), "distances")
     score = F.col("d") - 2 * F.log("size")
-    best = away.join(F.broadcast(sizes), ["test", group]).groupBy("sample_id") \
+    best = sums.select("sample_id", "test", "part", F.posexplode(F.array(*(f"d{i}" for i in range(_WIDE)))).alias("at", "d")) \
+        .where("d is not null").join(F.broadcast(sizes), ["test", "part", "at"]).groupBy("sample_id") \
         .agg(F.min_by(group, F.struct(score, group)).alias("predicted"))
-    measured = samples.join(known.select("sample_id").distinct(), "sample_id", "left_semi")
+    measured = samples.join(sums.select("sample_id").distinct(), "sample_id", "left_semi")
     return measured.join(best, "sample_id", "left").select("sample_id", "fold", group, "predicted")

@@ -85,6 +85,36 @@ def test_predictions_ignore_their_own_fold(spark):
     assert len(alone) == 12 and {r["predicted"] for r in alone} == {None}
 
 
+@pytest.mark.parametrize("wide", [4, 32])
+def test_predictions_equal_plain_distances(spark, monkeypatch, wide):
+    """Eleven groups, one of them in a single fold, over all cells once and not once per group."""
+    plans, write = {}, expression.checkpoint
+    monkeypatch.setattr(expression, "checkpoint", lambda df, name: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}) or write(df, name))
+    monkeypatch.setattr(expression, "_WIDE", wide)
+    rng = np.random.default_rng(8)
+    group, fold = np.arange(99) % 11, np.arange(99) // 11 % 3
+    fold[group == 10] = 1
+    x = rng.normal(size=(99, 7)) + rng.normal(size=(11, 7))[group]
+    x[rng.random(x.shape) < .2] = np.nan
+    cells = spark.createDataFrame([(f"s{i}", f"f{j}", float(v)) for (i, j), v in np.ndenumerate(x) if v == v],
+                                  "sample_id string, feature string, value double")
+    samples = spark.createDataFrame([(f"s{i}", int(fold[i]), f"g{group[i]:02}") for i in range(99)],
+                                    "sample_id string, fold int, cancer_type string")
+    got = {r["sample_id"]: r["predicted"] for r in expression.predict_groups(cells, samples, "cancer_type").collect()}
+    assert "Generate" not in plans["distances"]
+    for i in range(99):
+        others = fold != fold[i]
+        n = {g: (others & (group == g)).sum() for g in range(11)}
+        sums = {g: np.nansum(x[others & (group == g)], axis=0) for g in n if n[g]}
+        known = {g: (~np.isnan(x[others & (group == g)])).sum(axis=0) for g in sums}
+        mean = np.nanmean(x[others], axis=0)
+        within = sum(np.nansum(x[others & (group == g)] ** 2, axis=0) - sums[g] ** 2 / np.maximum(known[g], 1) for g in sums)
+        spread = within / sum(known.values())
+        score = {g: np.nansum((x[i] - (sums[g] + 2 * mean) / (known[g] + 2)) ** 2 / spread) - 2 * math.log(n[g]) for g in sums}
+        assert got[f"s{i}"] == f"g{min(score, key=score.get):02}"
+
+
 def test_student_tail_equals_closed_forms():
     t = np.array([0.0, 1e-6, 0.3, 1.0, 2.5, 12.0, 300.0])
     tail = lambda df: markers.student_tail(t, np.full(len(t), float(df)))
